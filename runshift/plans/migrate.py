@@ -10,8 +10,8 @@ plan with outcomes, latest metrics), lazily, writing nothing. ``migrate`` runs t
    staging folder and read them back, so that appends to the target cannot change them;
 4. append experiments, then tags, params, metrics and artifacts, then runs last, so that
    a visible run is complete. Each append adds only rows whose key is not yet in the
-   table, so re-running the same migration id repairs a stopped attempt and adds nothing
-   after a complete one;
+   table (an anti join on the table's key, reading key columns only), so re-running the
+   same migration id repairs a stopped attempt and adds nothing after a complete one;
 5. report per experiment from the staged relations.
 
 The number of Spark jobs is fixed: it does not grow with experiments, runs or keys.
@@ -98,23 +98,32 @@ class MigrationPlan:
 
 
 def plan_migration(source: Store, target_experiments: DataFrame, selected: DataFrame,
-                   options: MigrationOptions) -> MigrationPlan:
-    """Every relation of a migration of ``selected``, computed lazily; nothing is written."""
-    classified = classify_experiments(selected, target_experiments, options.migration_id,
-                                      options.artifact_root)
-    latest = latest_metrics(source.metrics)
+                   options: MigrationOptions, *, latest: DataFrame | None = None,
+                   classified: DataFrame | None = None) -> MigrationPlan:
+    """Every relation of a migration of ``selected``, computed lazily; nothing is written.
+
+    ``latest`` and ``classified`` may be passed in when they were already computed (for
+    instance read back from staging), so the metric log is aggregated only once.
+    """
+    if classified is None:
+        classified = classify_experiments(selected, target_experiments, options.migration_id,
+                                          options.artifact_root)
+    if latest is None:
+        latest = latest_metrics(source.metrics)
     bad = bad_runs(source.params, latest, None if options.only_runs else source.artifacts)
     run_plan = map_runs(source.runs, experiment_map(classified), options.migration_id)
     return MigrationPlan(options, classified, latest, run_outcomes(run_plan, bad, options))
 
 
 def check_unique_keys(source: Store, target: Store) -> None:
-    """Raise :class:`StoreKeyError` when either store repeats a key or an experiment name."""
+    """Raise :class:`StoreKeyError` when either store repeats a key or an experiment name.
+
+    One counting job covers every key of both stores; a sample is fetched only on failure.
+    """
     problems = store_key_check({"source": source, "target": target})
-    sample = problems.limit(5).collect()
-    if sample:
+    if problems.count():
         shown = "; ".join(f"{r.store}.{r.table_name}({r.key_columns})={r.key_value} x"
-                          f"{r.occurrences}" for r in sample)
+                          f"{r.occurrences}" for r in problems.limit(5).collect())
         raise StoreKeyError(f"repeated keys, nothing written: {shown}")
 
 
@@ -142,16 +151,25 @@ def _marker(spark: SparkSession, path: str, label: str) -> None:
         .write.mode("overwrite").parquet(path)
 
 
-def stage_plan(spark: SparkSession, plan: MigrationPlan, staging: str) -> MigrationPlan:
-    """Write the plan's relations to ``staging`` (unless a complete copy is there) and
-    return the plan read back from it."""
+def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame,
+               selected: DataFrame, options: MigrationOptions, staging: str) -> MigrationPlan:
+    """Save the plan's relations to ``staging`` and return the plan read back from it.
+
+    The latest metrics and the classified experiments are written first and the outcomes
+    are computed from them, so the metric log is read once. When a complete staged plan
+    is already there (a resumed migration), it is reused as it is.
+    """
     manifest = f"{staging}/_manifest"
     if not _exists(spark, manifest):
-        plan.classified.write.mode("overwrite").parquet(f"{staging}/classified")
-        plan.outcomes.write.mode("overwrite").parquet(f"{staging}/outcomes")
-        plan.latest.write.mode("overwrite").parquet(f"{staging}/latest_metrics")
-        _marker(spark, manifest, plan.options.migration_id)
-    return MigrationPlan(plan.options,
+        first = plan_migration(source, target_experiments, selected, options)
+        first.latest.write.mode("overwrite").parquet(f"{staging}/latest_metrics")
+        first.classified.write.mode("overwrite").parquet(f"{staging}/classified")
+        again = plan_migration(source, target_experiments, selected, options,
+                               latest=spark.read.parquet(f"{staging}/latest_metrics"),
+                               classified=spark.read.parquet(f"{staging}/classified"))
+        again.outcomes.write.mode("overwrite").parquet(f"{staging}/outcomes")
+        _marker(spark, manifest, options.migration_id)
+    return MigrationPlan(options,
                          spark.read.parquet(f"{staging}/classified"),
                          spark.read.parquet(f"{staging}/latest_metrics"),
                          spark.read.parquet(f"{staging}/outcomes"))
@@ -171,7 +189,7 @@ class MigrationReport:
 def append_missing(target: Store, logical: str, rows: DataFrame) -> None:
     """Append the rows whose key is not yet in the target table."""
     keys = list(TABLE_KEYS[logical])
-    existing = target.reread().table(logical).select(*keys)
+    existing = target.reread_table(logical).select(*keys)
     append_table(target, logical, rows.join(existing, keys, "left_anti"))
 
 
@@ -185,17 +203,11 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
     selected = select_experiments(source.experiments, all_experiments=all_experiments,
                                   experiment_id=experiment_id, experiment_name=experiment_name)
     staging = staging_uri or default_staging(spark, target, options.migration_id)
-    plan = stage_plan(spark, plan_migration(source, target.experiments, selected, options),
-                      staging)
+    plan = stage_plan(spark, source, target.experiments, selected, options, staging)
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
-        if logical not in rows:
-            continue
-        done = f"{staging}/_written/{logical}"
-        if _exists(spark, done):
-            continue
-        append_missing(target, logical, rows[logical])
-        _marker(spark, done, logical)
+        if logical in rows:
+            append_missing(target, logical, rows[logical])
     return MigrationReport(plan, staging, plan.summary(), plan.failures, plan.totals(),
                            plan.failed_runs(), target.reread())
 

@@ -104,6 +104,11 @@ class Store:
         """Parquet location of a table (folder stores only)."""
         return f"{self.address.location}/{self.table_names[logical]}.parquet"
 
+    def reread_table(self, logical: str) -> DataFrame:
+        """One table read again, seeing every append made since."""
+        return _read_table(self.spark, self.address, logical, self.table_names[logical], True,
+                           self.jdbc_properties)
+
     def reread(self) -> Store:
         """The same store read again, seeing every append made since."""
         return read_store(self.spark, self.address, jdbc_properties=self.jdbc_properties,
