@@ -73,3 +73,26 @@ def summary_lines(summary: DataFrame) -> DataFrame:
         "experiment_name", "source_experiment_id", "target_experiment_id",
         F.format_string("%d/%d successful", F.col("successful_runs"), F.col("total_runs"))
         .alias("runs_text"))
+
+
+def failures_by_stage(exp_map: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per migrated experiment and failing stage: how many runs failed there.
+
+    A triage view of the failures: which check stops the most runs, per experiment.
+    """
+    names = exp_map.select("source_experiment_id", "experiment_name")
+    return (outcomes.where(F.col("failed_stage").isNotNull())
+            .groupBy("source_experiment_id", "failed_stage")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("failed_runs"))
+            .join(names, "source_experiment_id", "inner")
+            .select("experiment_name", "source_experiment_id", "failed_stage", "failed_runs"))
+
+
+def run_status_mix(outcomes: DataFrame) -> DataFrame:
+    """Per migrated experiment and source status (NULL included): runs, deleted runs, and
+    how many of them the migration copies. Copied runs keep their status on the target."""
+    return (outcomes.groupBy("source_experiment_id", "status")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("runs"),
+                 F.count_if(F.col("source_lifecycle_stage") == "deleted").cast("bigint")
+                 .alias("deleted_runs"),
+                 F.count_if(F.col("failed_stage").isNull()).cast("bigint").alias("copied_runs")))

@@ -306,3 +306,14 @@ def migration_size_by_experiment(spark: SparkSession, store_dir: str) -> DataFra
 
 def approx_distinct_keys_by_experiment(spark: SparkSession, store_dir: str) -> DataFrame:
     return audit.approx_distinct_keys_by_experiment(read_store(spark, store_dir))
+
+
+# Triage reports of a planned migration.
+
+def failures_by_stage(spark: SparkSession, store_dir: str) -> DataFrame:
+    plan = full_plan(spark, store_dir)[2]
+    return reports.failures_by_stage(plan.experiment_map, plan.outcomes)
+
+
+def run_status_mix(spark: SparkSession, store_dir: str) -> DataFrame:
+    return reports.run_status_mix(full_plan(spark, store_dir)[2].outcomes)

@@ -359,6 +359,17 @@ STORE_KEY_CHECK_SQL = " UNION ALL ".join(
     f"FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1"
     for store, table, keys in _KEY_CHECKS)
 
+FAILURES_BY_STAGE_SQL = PLAN_CTES + """
+SELECT experiment_name, source_experiment_id, failed_stage, count(*) AS failed_runs
+FROM outcomes WHERE failed_stage IS NOT NULL
+GROUP BY experiment_name, source_experiment_id, failed_stage"""
+
+RUN_STATUS_MIX_SQL = PLAN_CTES + """
+SELECT source_experiment_id, status, count(*) AS runs,
+       count(*) FILTER (WHERE source_lifecycle_stage = 'deleted') AS deleted_runs,
+       count(*) FILTER (WHERE failed_stage IS NULL) AS copied_runs
+FROM outcomes GROUP BY source_experiment_id, status"""
+
 #: Reference SQL of each packaged job, by query name.
 JOBS_SQL: dict[str, str] = {
     "migration_preview": MIGRATION_SUMMARY_WITH_IDS_SQL,
@@ -410,4 +421,6 @@ JOBS_SQL: dict[str, str] = {
     "case_conflicting_keys": CASE_CONFLICTING_KEYS_SQL,
     "resurrected_records": RESURRECTED_RECORDS_SQL,
     "source_name_collisions": SOURCE_NAME_COLLISIONS_SQL,
+    "failures_by_stage": FAILURES_BY_STAGE_SQL,
+    "run_status_mix": RUN_STATUS_MIX_SQL,
 }
