@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runshift.functions.ids import run_id_for
 from runshift.operators.mapping import rekey
 from runshift.operators.metrics import latest_metrics
 from runshift.operators.outcomes import successful
@@ -105,8 +106,14 @@ def copy_metrics(latest: DataFrame, outcomes: DataFrame, options: MigrationOptio
         F.lit(options.migrated_at).cast("bigint").alias("logged_at"))
 
 
-def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Files of successful runs whose whole tree is readable, under their new ids."""
-    runs = successful(outcomes).where(~F.col("artifacts_failed")).select(
-        "source_run_id", "target_run_id")
-    return rekey(artifacts, runs)
+def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str) -> DataFrame:
+    """Files of successful runs whose whole tree is readable, under their new ids.
+
+    The file table only meets a one-column set of run ids in a semi join, so its bytes are
+    always the streamed side (never broadcast), and the new id is recomputed from its hash
+    instead of being joined in.
+    """
+    copied = successful(outcomes).where(~F.col("artifacts_failed")).select(
+        F.col("source_run_id").alias("run_id"))
+    return artifacts.join(copied, "run_id", "left_semi").select(
+        run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path", "content")

@@ -169,7 +169,7 @@ def copy_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def copy_artifacts(spark: SparkSession, store_dir: str) -> DataFrame:
     source, _, plan = full_plan(spark, store_dir)
-    return transform.copy_artifacts(source.artifacts, plan.outcomes)
+    return transform.copy_artifacts(source.artifacts, plan.outcomes, plan.options.migration_id)
 
 
 def run_records(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ class MigrationPlan:
             "runs": create_runs(self.outcomes, o),
         }
         if not o.only_runs:
-            rows["artifacts"] = copy_artifacts(source.artifacts, self.outcomes)
+            rows["artifacts"] = copy_artifacts(source.artifacts, self.outcomes, o.migration_id)
         return rows
 
 
@@ -129,7 +129,7 @@ def check_unique_keys(source: Store, target: Store) -> None:
 
 def default_staging(spark: SparkSession, target: Store, migration_id: str) -> str:
     """``<spark.checkpoint.dir>/runshift-staging/<target hash>/<migration_id>``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir on the session or pass staging_uri")
     where = f"{target.address.kind}:{target.address.location}|{target.address.table_prefix}"
@@ -186,11 +186,23 @@ class MigrationReport:
     target: Store
 
 
-def append_missing(target: Store, logical: str, rows: DataFrame) -> None:
-    """Append the rows whose key is not yet in the target table."""
+def append_missing(target: Store, logical: str, rows: DataFrame,
+                   staging: str | None = None) -> None:
+    """Append the rows whose key is not yet in the target table.
+
+    Only existing rows whose key is also among the new ones matter: none on a first run,
+    few on a resumed one. They are found with a semi join on the key columns alone; with
+    ``staging`` they are saved first, so that the final anti join knows their exact size
+    and broadcasts them when small, and the new rows (file bytes included) need no shuffle.
+    """
     keys = list(TABLE_KEYS[logical])
     existing = target.reread_table(logical).select(*keys)
-    append_table(target, logical, rows.join(existing, keys, "left_anti"))
+    clashing = existing.join(rows.select(*keys), keys, "left_semi")
+    if staging:
+        path = f"{staging}/clashing_keys/{logical}"
+        clashing.write.mode("overwrite").parquet(path)
+        clashing = target.spark.read.parquet(path)
+    append_table(target, logical, rows.join(clashing, keys, "left_anti"))
 
 
 def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
@@ -207,7 +219,7 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
         if logical in rows:
-            append_missing(target, logical, rows[logical])
+            append_missing(target, logical, rows[logical], staging)
     return MigrationReport(plan, staging, plan.summary(), plan.failures, plan.totals(),
                            plan.failed_runs(), target.reread())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from runshift.functions.ids import run_id_for
 from runshift.operators.mapping import classify_experiments, create_experiments, experiment_map
 from runshift.operators.metrics import latest_metrics
 from runshift.operators.outcomes import bad_runs, run_outcomes
@@ -66,8 +67,7 @@ def _stream_outcomes(run_stream: DataFrame, static: StaticSide,
     plan = run_stream.join(m, run_stream["experiment_id"] == m["source_experiment_id"],
                            "inner").select(
         F.col("run_id").alias("source_run_id"),
-        F.md5(F.concat(F.lit(f"{options.migration_id}:run:"), F.col("run_id")))
-        .alias("target_run_id"),
+        run_id_for(options.migration_id, F.col("run_id")).alias("target_run_id"),
         "experiment_name", "source_experiment_id", "target_experiment_id",
         "target_artifact_location", "status", "start_time", "end_time",
         F.col("lifecycle_stage").alias("source_lifecycle_stage"))
@@ -156,7 +156,7 @@ def start_incremental_migration(run_stream: DataFrame, source: Store, target: St
             "metrics": copy_metrics(static.latest, outcomes, options),
         }
         if not options.only_runs:
-            rows["artifacts"] = copy_artifacts(source.artifacts, outcomes)
+            rows["artifacts"] = copy_artifacts(source.artifacts, outcomes, options.migration_id)
         rows["runs"] = create_runs(outcomes, options)
         for logical, df in rows.items():
             if replay:
