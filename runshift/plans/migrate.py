@@ -115,6 +115,20 @@ def plan_migration(source: Store, target_experiments: DataFrame, selected: DataF
     return MigrationPlan(options, classified, latest, run_outcomes(run_plan, bad, options))
 
 
+def migrate_experiments(source: Store, target_experiments: DataFrame, selected: DataFrame,
+                        options: MigrationOptions) -> MigrationPlan:
+    """Resolve the selected experiments, decide every run's outcome and summarise, all
+    experiments at once and without writing; ``.summary()`` is the per-experiment report."""
+    return plan_migration(source, target_experiments, selected, options)
+
+
+def migrate_runs(source: Store, plan: MigrationPlan) -> dict[str, DataFrame]:
+    """The new run, tag, param, metric and artifact rows of a plan, plus its outcomes
+    (under ``'outcomes'``). A failed run contributes no row; with ``only_runs`` there is no
+    artifact entry, so no file is read."""
+    return {**plan.target_rows(source), "outcomes": plan.run_outcomes()}
+
+
 def check_unique_keys(source: Store, target: Store) -> None:
     """Raise :class:`StoreKeyError` when either store repeats a key or an experiment name.
 
@@ -190,19 +204,18 @@ def append_missing(target: Store, logical: str, rows: DataFrame,
                    staging: str | None = None) -> None:
     """Append the rows whose key is not yet in the target table.
 
-    Only existing rows whose key is also among the new ones matter: none on a first run,
-    few on a resumed one. They are found with a semi join on the key columns alone; with
-    ``staging`` they are saved first, so that the final anti join knows their exact size
-    and broadcasts them when small, and the new rows (file bytes included) need no shuffle.
+    A left anti join against the table's key columns does it. For heavy rows (artifact
+    files) pass ``staging``: the existing keys that clash with new ones (none on a first
+    run, few on a resumed one) are then found on key columns alone and saved, so the final
+    anti join knows their exact size and broadcasts them, and the file bytes never shuffle.
     """
     keys = list(TABLE_KEYS[logical])
     existing = target.reread_table(logical).select(*keys)
-    clashing = existing.join(rows.select(*keys), keys, "left_semi")
     if staging:
         path = f"{staging}/clashing_keys/{logical}"
-        clashing.write.mode("overwrite").parquet(path)
-        clashing = target.spark.read.parquet(path)
-    append_table(target, logical, rows.join(clashing, keys, "left_anti"))
+        existing.join(rows.select(*keys), keys, "left_semi").write.mode("overwrite").parquet(path)
+        existing = target.spark.read.parquet(path)
+    append_table(target, logical, rows.join(existing, keys, "left_anti"))
 
 
 def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
@@ -219,7 +232,8 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
         if logical in rows:
-            append_missing(target, logical, rows[logical], staging)
+            heavy = logical == "artifacts"
+            append_missing(target, logical, rows[logical], staging if heavy else None)
     return MigrationReport(plan, staging, plan.summary(), plan.failures, plan.totals(),
                            plan.failed_runs(), target.reread())
 
@@ -249,6 +263,7 @@ def preview(source: Store, target: Store, options: MigrationOptions, *,
 
 __all__ = [
     "MigrationPlan", "MigrationReport", "StoreKeyError", "WRITE_ORDER", "append_missing",
-    "check_unique_keys", "default_staging", "migrate", "migrate_stores", "plan_migration",
+    "check_unique_keys", "default_staging", "migrate", "migrate_experiments", "migrate_runs",
+    "migrate_stores", "plan_migration",
     "preview", "stage_plan",
 ]

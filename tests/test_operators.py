@@ -258,3 +258,19 @@ def test_store_key_check_finds_repeats(spark):
     got = {(r.key_columns, tuple(r.key_value), r.occurrences)
            for r in audit.store_key_check({"source": store}).collect()}
     assert got == {("experiment_id", ("1",), 2), ("name", ("a",), 2)}
+
+
+def test_pipeline_entry_points(spark, tiny):
+    from runshift.plans.migrate import migrate_experiments, migrate_runs
+
+    source, target = tiny
+    plan = migrate_experiments(source, target.experiments,
+                               selection.select_all(source.experiments), OPTIONS)
+    rows = migrate_runs(source, plan)
+    assert set(rows) == {"experiments", "runs", "tags", "params", "metrics", "artifacts",
+                         "outcomes"}
+    assert rows["runs"].count() == 1 and rows["outcomes"].count() == 4
+    only = migrate_runs(source, migrate_experiments(
+        source, target.experiments, selection.select_all(source.experiments),
+        OPTIONS.with_changes(only_runs=True)))
+    assert "artifacts" not in only
