@@ -25,11 +25,19 @@ from runshift.options import MigrationOptions
 STAGES = ("params", "metrics", "artifacts", "status")
 
 
-def bad_runs(params: DataFrame, latest: DataFrame, artifacts: DataFrame | None) -> DataFrame:
-    """One row per run id with any bad record: flags bad_params, bad_metrics, bad_artifacts.
+def unreadable_file_runs(artifacts: DataFrame) -> DataFrame:
+    """One row per run id with at least one unreadable file (no bytes, or an unsafe path)."""
+    return (artifacts.where(is_unreadable(F.col("path"), F.col("content")))
+            .groupBy("run_id").agg(F.lit(True).alias("bad_files")))
 
-    ``latest`` is the latest value per (run_id, key); ``artifacts`` is None when the
-    migration leaves artifacts out, and then no file is read.
+
+def bad_runs(params: DataFrame, latest: DataFrame,
+             failing_artifacts: DataFrame | None = None) -> DataFrame:
+    """One row per run id with a record that fails it: flags bad_params, bad_metrics,
+    bad_artifacts.
+
+    ``latest`` is the latest value per (run_id, key). Pass ``failing_artifacts`` only when
+    an unreadable file fails its run; otherwise no file is read here.
     """
     def flags(df: DataFrame, which: int) -> DataFrame:
         return df.select("run_id", *[F.lit(i == which).alias(n) for i, n in enumerate(
@@ -37,8 +45,9 @@ def bad_runs(params: DataFrame, latest: DataFrame, artifacts: DataFrame | None)
 
     parts = [flags(params.where(F.col("value").isNull()), 0),
              flags(latest.where(F.col("value").isNull()), 1)]
-    if artifacts is not None:
-        parts.append(flags(artifacts.where(is_unreadable(F.col("path"), F.col("content"))), 2))
+    if failing_artifacts is not None:
+        parts.append(flags(failing_artifacts.where(
+            is_unreadable(F.col("path"), F.col("content"))), 2))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -46,30 +55,37 @@ def bad_runs(params: DataFrame, latest: DataFrame, artifacts: DataFrame | None)
         "bad_params", "bad_metrics", "bad_artifacts")])
 
 
-def run_outcomes(run_plan: DataFrame, bad: DataFrame, options: MigrationOptions) -> DataFrame:
+def run_outcomes(run_plan: DataFrame, bad: DataFrame, options: MigrationOptions,
+                 bad_files: DataFrame | None = None) -> DataFrame:
     """The run plan with ``failed_stage`` (NULL on success) and ``artifacts_failed``.
 
-    ``artifacts_failed`` means none of the run's files are copied: under ``'skip'`` the
-    run still succeeds, under ``'fail'`` it is exactly ``failed_stage = 'artifacts'``.
+    ``artifacts_failed`` means none of the run's files are copied: under ``'fail'`` it is
+    exactly ``failed_stage = 'artifacts'``; under ``'skip'`` the run still succeeds and the
+    flag comes from ``bad_files`` (:func:`unreadable_file_runs`). That flag is a separate
+    left join on a per-run aggregate, so a report that never reads it plans no file scan.
     """
     b = bad.withColumnRenamed("run_id", "_bad_run_id")
     joined = run_plan.join(b, run_plan["source_run_id"] == b["_bad_run_id"], "left")
     bad_params = F.coalesce(F.col("bad_params"), F.lit(False))
     bad_metrics = F.coalesce(F.col("bad_metrics"), F.lit(False))
-    bad_files = F.coalesce(F.col("bad_artifacts"), F.lit(False))
     stage = F.when(bad_params, F.lit("params")).when(bad_metrics, F.lit("metrics"))
     if options.artifacts_fail_runs:
-        stage = stage.when(bad_files, F.lit("artifacts"))
+        stage = stage.when(F.coalesce(F.col("bad_artifacts"), F.lit(False)), F.lit("artifacts"))
     stage = stage.when(F.col("status").isNull(), F.lit("status"))
     if options.only_runs:
         files_failed = F.lit(False)
     elif options.artifacts_fail_runs:
         files_failed = F.coalesce(stage == "artifacts", F.lit(False))
+    elif bad_files is not None:
+        f = bad_files.withColumnRenamed("run_id", "_file_run_id")
+        joined = joined.join(f, joined["source_run_id"] == f["_file_run_id"], "left")
+        files_failed = F.coalesce(F.col("bad_files"), F.lit(False))
     else:
-        files_failed = bad_files
+        raise ValueError("bad_files is needed when unreadable artifacts do not fail runs")
     return joined.select("*", stage.alias("failed_stage"),
                          files_failed.alias("artifacts_failed")).drop(
-        "_bad_run_id", "bad_params", "bad_metrics", "bad_artifacts")
+        "_bad_run_id", "bad_params", "bad_metrics", "bad_artifacts", "_file_run_id",
+        "bad_files")
 
 
 def outcome_columns(outcomes: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ from runshift.operators.mapping import (
     classify_experiments, create_experiments, experiment_failures, experiment_map, map_runs,
 )
 from runshift.operators.metrics import latest_metrics
-from runshift.operators.outcomes import bad_runs, outcome_columns, run_outcomes
+from runshift.operators.outcomes import (
+    bad_runs, outcome_columns, run_outcomes, unreadable_file_runs,
+)
 from runshift.operators.reports import failed_runs, migration_summary, migration_totals
 from runshift.operators.selection import select_experiments
 from runshift.operators.transform import (
@@ -110,9 +112,12 @@ def plan_migration(source: Store, target_experiments: DataFrame, selected: DataF
                                           options.artifact_root)
     if latest is None:
         latest = latest_metrics(source.metrics)
-    bad = bad_runs(source.params, latest, None if options.only_runs else source.artifacts)
+    files = None if options.only_runs else source.artifacts
+    bad = bad_runs(source.params, latest, files if options.artifacts_fail_runs else None)
     run_plan = map_runs(source.runs, experiment_map(classified), options.migration_id)
-    return MigrationPlan(options, classified, latest, run_outcomes(run_plan, bad, options))
+    bad_files = None if files is None else unreadable_file_runs(files)
+    return MigrationPlan(options, classified, latest,
+                         run_outcomes(run_plan, bad, options, bad_files))
 
 
 def migrate_experiments(source: Store, target_experiments: DataFrame, selected: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from runshift.functions.ids import run_id_for
 from runshift.operators.mapping import classify_experiments, create_experiments, experiment_map
 from runshift.operators.metrics import latest_metrics
-from runshift.operators.outcomes import bad_runs, run_outcomes
+from runshift.operators.outcomes import bad_runs, run_outcomes, unreadable_file_runs
 from runshift.operators.selection import select_all
 from runshift.operators.transform import (
     copy_artifacts, copy_metrics, copy_params, copy_tags, create_runs,
@@ -34,6 +34,7 @@ class StaticSide:
 
     classified: DataFrame
     bad: DataFrame
+    bad_files: DataFrame | None
     latest: DataFrame
 
     @property
@@ -44,19 +45,25 @@ class StaticSide:
 def save_static_side(spark: SparkSession, source: Store, target: Store,
                      options: MigrationOptions, folder: str,
                      keep_latest: bool = False) -> StaticSide:
-    """Compute and save the experiment classification, bad runs and (optionally) the
-    latest metrics under ``folder``; return them read back."""
+    """Compute and save the experiment classification, the runs with bad records, the runs
+    with unreadable files and (optionally) the latest metrics under ``folder``; return them
+    read back."""
     classified = classify_experiments(select_all(source.experiments), target.experiments,
                                       options.migration_id, options.artifact_root)
     latest = latest_metrics(source.metrics)
-    bad = bad_runs(source.params, latest, None if options.only_runs else source.artifacts)
+    files = None if options.only_runs else source.artifacts
+    bad = bad_runs(source.params, latest, files if options.artifacts_fail_runs else None)
     classified.write.mode("overwrite").parquet(f"{folder}/classified")
     bad.write.mode("overwrite").parquet(f"{folder}/bad_runs")
+    bad_files = None
+    if files is not None and not options.artifacts_fail_runs:
+        unreadable_file_runs(files).write.mode("overwrite").parquet(f"{folder}/bad_files")
+        bad_files = spark.read.parquet(f"{folder}/bad_files")
     if keep_latest:
         latest.write.mode("overwrite").parquet(f"{folder}/latest_metrics")
         latest = spark.read.parquet(f"{folder}/latest_metrics")
     return StaticSide(spark.read.parquet(f"{folder}/classified"),
-                      spark.read.parquet(f"{folder}/bad_runs"), latest)
+                      spark.read.parquet(f"{folder}/bad_runs"), bad_files, latest)
 
 
 def _stream_outcomes(run_stream: DataFrame, static: StaticSide,
@@ -71,7 +78,7 @@ def _stream_outcomes(run_stream: DataFrame, static: StaticSide,
         "experiment_name", "source_experiment_id", "target_experiment_id",
         "target_artifact_location", "status", "start_time", "end_time",
         F.col("lifecycle_stage").alias("source_lifecycle_stage"))
-    return run_outcomes(plan, static.bad, options)
+    return run_outcomes(plan, static.bad, options, static.bad_files)
 
 
 def outcome_count_updates(run_stream: DataFrame, static: StaticSide,
