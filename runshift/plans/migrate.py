@@ -23,6 +23,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runshift.operators.audit import store_key_check
@@ -101,20 +102,29 @@ class MigrationPlan:
 
 def plan_migration(source: Store, target_experiments: DataFrame, selected: DataFrame,
                    options: MigrationOptions, *, latest: DataFrame | None = None,
-                   classified: DataFrame | None = None) -> MigrationPlan:
+                   classified: DataFrame | None = None,
+                   only_selected_children: bool = False) -> MigrationPlan:
     """Every relation of a migration of ``selected``, computed lazily; nothing is written.
 
     ``latest`` and ``classified`` may be passed in when they were already computed (for
-    instance read back from staging), so the metric log is aggregated only once.
+    instance read back from staging), so the metric log is aggregated only once. With
+    ``only_selected_children`` the params, metrics and files are first restricted to the
+    runs of the selected experiments (a semi join on run ids, broadcast when the selection
+    is small), which spares migrating one experiment from aggregating the whole log.
     """
     if classified is None:
         classified = classify_experiments(selected, target_experiments, options.migration_id,
                                           options.artifact_root)
-    if latest is None:
-        latest = latest_metrics(source.metrics)
-    files = None if options.only_runs else source.artifacts
-    bad = bad_runs(source.params, latest, files if options.artifacts_fail_runs else None)
     run_plan = map_runs(source.runs, experiment_map(classified), options.migration_id)
+    params, metrics, files = source.params, source.metrics, source.artifacts
+    if only_selected_children:
+        ids = run_plan.select(F.col("source_run_id").alias("run_id"))
+        params, metrics, files = (t.join(ids, "run_id", "left_semi")
+                                  for t in (params, metrics, files))
+    if latest is None:
+        latest = latest_metrics(metrics)
+    files = None if options.only_runs else files
+    bad = bad_runs(params, latest, files if options.artifacts_fail_runs else None)
     bad_files = None if files is None else unreadable_file_runs(files)
     return MigrationPlan(options, classified, latest,
                          run_outcomes(run_plan, bad, options, bad_files))
@@ -171,7 +181,8 @@ def _marker(spark: SparkSession, path: str, label: str) -> None:
 
 
 def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame,
-               selected: DataFrame, options: MigrationOptions, staging: str) -> MigrationPlan:
+               selected: DataFrame, options: MigrationOptions, staging: str,
+               only_selected_children: bool = False) -> MigrationPlan:
     """Save the plan's relations to ``staging`` and return the plan read back from it.
 
     The latest metrics and the classified experiments are written first and the outcomes
@@ -180,12 +191,14 @@ def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame
     """
     manifest = f"{staging}/_manifest"
     if not _exists(spark, manifest):
-        first = plan_migration(source, target_experiments, selected, options)
+        first = plan_migration(source, target_experiments, selected, options,
+                               only_selected_children=only_selected_children)
         first.latest.write.mode("overwrite").parquet(f"{staging}/latest_metrics")
         first.classified.write.mode("overwrite").parquet(f"{staging}/classified")
         again = plan_migration(source, target_experiments, selected, options,
                                latest=spark.read.parquet(f"{staging}/latest_metrics"),
-                               classified=spark.read.parquet(f"{staging}/classified"))
+                               classified=spark.read.parquet(f"{staging}/classified"),
+                               only_selected_children=only_selected_children)
         again.outcomes.write.mode("overwrite").parquet(f"{staging}/outcomes")
         _marker(spark, manifest, options.migration_id)
     return MigrationPlan(options,
@@ -233,7 +246,8 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
     selected = select_experiments(source.experiments, all_experiments=all_experiments,
                                   experiment_id=experiment_id, experiment_name=experiment_name)
     staging = staging_uri or default_staging(spark, target, options.migration_id)
-    plan = stage_plan(spark, source, target.experiments, selected, options, staging)
+    plan = stage_plan(spark, source, target.experiments, selected, options, staging,
+                      only_selected_children=not all_experiments)
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
         if logical in rows:

@@ -216,3 +216,16 @@ def test_streaming_latest_metrics_matches_batch(spark, work):
 
 def test_runs_table_schema_for_streams(spark):
     assert [f.name for f in RUNS.fields][:2] == ["run_id", "experiment_id"]
+
+
+def test_single_experiment_migration_copies_only_its_runs(spark, work):
+    tiny_source(spark, work)
+    tiny_target(spark, work)
+    report = _migrate(spark, work, all_experiments=False, experiment_id="1")
+    summary = report.summary.collect()
+    assert [(r.source_experiment_id, r.total_runs, r.failed_run_ids) for r in summary] == [
+        ("1", 2, [R2])]
+    after = report.target
+    assert {r.run_id for r in after.runs.collect()} == {"e" * 32, md5("m1:run:" + R1)}
+    assert after.experiments.count() == 2  # experiment "1" reuses target "0"; nothing created
+    assert {r.run_id for r in after.metrics.collect()} == {md5("m1:run:" + R1)}
