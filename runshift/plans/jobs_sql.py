@@ -12,8 +12,6 @@ from __future__ import annotations
 
 #: System tags the notebook preset drops, as a SQL list.
 NOTEBOOK_DENIED = "('sys.parentRunId', 'sys.platform.runURL', 'sys.user')"
-#: The only tag the command-line preset drops.
-SCRIPT_DENIED = "('sys.parentRunId')"
 
 _UNSAFE = r"(starts_with(path, '/') OR regexp_matches(path, '(^|/)\.\.(/|$)'))"
 

@@ -55,7 +55,7 @@ EXPERIMENT_MAP = _struct(
 )
 RUN_MAP = _struct(
     ("source_run_id", S), ("target_run_id", S), ("source_experiment_id", S),
-    ("target_experiment_id", S), ("target_artifact_location", S),
+    ("target_experiment_id", S),
 )
 RUN_OUTCOMES = _struct(
     ("source_run_id", S), ("source_experiment_id", S), ("failed_stage", S),

@@ -274,3 +274,18 @@ def test_pipeline_entry_points(spark, tiny):
         source, target.experiments, selection.select_all(source.experiments),
         OPTIONS.with_changes(only_runs=True)))
     assert "artifacts" not in only
+
+
+def test_relations_keep_their_declared_schemas(spark, tiny):
+    from runshift.schemas import EXPERIMENT_MAP, RUN_MAP, RUN_OUTCOMES, SUMMARY
+
+    source, target = tiny
+    plan = plan_migration(source, target.experiments, selection.select_all(source.experiments),
+                          OPTIONS)
+
+    def shape(df):
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    for df, declared in ((plan.experiment_map, EXPERIMENT_MAP), (plan.run_map, RUN_MAP),
+                         (plan.run_outcomes(), RUN_OUTCOMES), (plan.summary(), SUMMARY)):
+        assert shape(df) == [(f.name, f.dataType) for f in declared.fields]
