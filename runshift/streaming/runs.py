@@ -66,8 +66,9 @@ def save_static_side(spark: SparkSession, source: Store, target: Store,
                       spark.read.parquet(f"{folder}/bad_runs"), bad_files, latest)
 
 
-def _stream_outcomes(run_stream: DataFrame, static: StaticSide,
-                     options: MigrationOptions) -> DataFrame:
+def run_batch_outcomes(run_stream: DataFrame, static: StaticSide,
+                       options: MigrationOptions) -> DataFrame:
+    """Outcomes of the runs in a stream or a micro-batch, against the saved static side."""
     m = static.experiment_map.select(
         "experiment_name", "source_experiment_id", "target_experiment_id",
         "target_artifact_location")
@@ -85,7 +86,7 @@ def outcome_count_updates(run_stream: DataFrame, static: StaticSide,
                           options: MigrationOptions) -> DataFrame:
     """Streaming counts per experiment: total, successful and failed runs so far."""
     failed = F.col("failed_stage").isNotNull()
-    return (_stream_outcomes(run_stream, static, options)
+    return (run_batch_outcomes(run_stream, static, options)
             .groupBy("source_experiment_id", "experiment_name", "target_experiment_id")
             .agg(F.count(F.lit(1)).alias("total_runs"), F.count_if(~failed).alias("successful_runs"),
                  F.count_if(failed).alias("failed_runs")))
@@ -135,9 +136,10 @@ def start_incremental_migration(run_stream: DataFrame, source: Store, target: St
     At start the created experiments are appended (only those missing). Each micro-batch
     then computes its runs' outcomes, saves them under ``staging``, and appends the
     successful runs' tags, params, metrics and artifacts before their run rows. A
-    micro-batch is marked started before its first append and done after its last: a
-    batch replayed after a crash (started, not done) appends only missing keys, so no
-    run or child row is ever written twice.
+    micro-batch counts as started once its outcomes are saved and as done after a marker
+    written after its last append: a batch replayed after a crash (started, not done)
+    appends only missing keys, and a done batch is skipped, so no run or child row is
+    ever written twice.
     """
     spark = source.spark
     static = save_static_side(spark, source, target, options, f"{staging}/static",
@@ -148,14 +150,13 @@ def start_incremental_migration(run_stream: DataFrame, source: Store, target: St
         done = f"{staging}/batches/done/batch_id={batch_id}"
         if _exists(spark, done):
             return
-        started = f"{staging}/batches/started/batch_id={batch_id}"
-        replay = _exists(spark, started)
+        # The batch's saved outcomes mark it as started: they become readable only once
+        # their write has committed, before the first append.
         outcomes_path = f"{staging}/batches/outcomes/batch_id={batch_id}"
+        replay = _exists(spark, outcomes_path)
         if not replay:
-            _stream_outcomes(batch, static, options).write.mode("overwrite").parquet(
+            run_batch_outcomes(batch, static, options).write.mode("overwrite").parquet(
                 outcomes_path)
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode(
-                "overwrite").parquet(started)
         outcomes = spark.read.parquet(outcomes_path)
         rows = {
             "tags": copy_tags(source.tags, outcomes, options.drop_tags),

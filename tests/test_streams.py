@@ -62,3 +62,30 @@ def test_incremental_migration_restarts_without_repeats(spark, work):
     third = run_once()  # a restart with nothing new adds nothing
     assert {t: third.table(t).count() for t in counts} == counts
     assert counts["tags"] == 2 and counts["artifacts"] == 2
+
+
+def test_replayed_batch_writes_nothing_twice(spark, work):
+    tiny_source(spark, work)
+    tiny_target(spark, work)
+    source = read_store(spark, work)
+    target = read_store(spark, work, "target_", missing_as_empty=True)
+    arrivals = f"{work}/arrivals/runs.parquet"
+    _arrive(spark, source, [R1, R2, R3, R4], arrivals)
+    staging = f"{work}/staging"
+    # Made-up crash for the test: micro-batch 0 saved its outcomes and appended R1's tags,
+    # then stopped before its other appends and before marking itself done.
+    static = stream_runs.save_static_side(spark, source, target, OPTIONS, f"{work}/pre",
+                                          keep_latest=True)
+    stream_runs.run_batch_outcomes(source.runs, static, OPTIONS).write.parquet(
+        f"{staging}/batches/outcomes/batch_id=0")
+    from runshift.operators.transform import copy_tags
+    from runshift.sources.store import append_table
+
+    outcomes = spark.read.parquet(f"{staging}/batches/outcomes/batch_id=0")
+    append_table(target, "tags", copy_tags(source.tags, outcomes, OPTIONS.drop_tags))
+    stream = stream_table(spark, f"{work}/arrivals", "runs", RUNS, 1)
+    stream_runs.start_incremental_migration(stream, source, target, OPTIONS, f"{work}/ck",
+                                            staging).awaitTermination()
+    after = read_store(spark, work, "target_", missing_as_empty=True)
+    assert after.tags.count() == 2 and after.runs.count() == 2
+    assert after.tags.groupBy("run_id", "key").count().where("count > 1").count() == 0
