@@ -153,7 +153,7 @@ def _read_table(spark: SparkSession, address: StoreAddress, logical: str, physic
         return _conform(df, logical, where)
     try:
         df = spark.read.jdbc(address.location, physical, properties=dict(jdbc_properties))
-    except Exception as err:  # the driver reports a missing table in its own words
+    except Exception as err:  # each JDBC driver words a missing table differently
         if missing_as_empty and _MISSING_TABLE.search(str(err)):
             return spark.createDataFrame([], schema)
         raise
