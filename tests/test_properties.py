@@ -87,3 +87,59 @@ def test_latest_metrics_matches_brute_force(spark, rows):
             assert math.isnan(g.value)
         else:
             assert g.value == w[2]
+
+
+def brute_stage(run, params, latest, files, fail_on_files):
+    """First failing stage of one run, stated directly from the rules."""
+    if any(v is None for r, _, v in params if r == run[0]):
+        return "params"
+    if any(p[2] is None for (r, _), p in latest.items() if r == run[0]):
+        return "metrics"
+    bad = any(r == run[0] and (c is None or p.startswith("/") or ".." in p.split("/"))
+              for r, p, c in files)
+    if fail_on_files and bad:
+        return "artifacts"
+    if run[2] is None:
+        return "status"
+    return None
+
+
+@SETTINGS
+@given(st.integers(min_value=0, max_value=10_000))
+def test_outcomes_match_the_stage_rules(spark, seed):
+    from runshift.operators.selection import select_all
+    from runshift.options import MigrationOptions
+    from runshift.plans.migrate import plan_migration
+    from runshift.schemas import ARTIFACTS, EXPERIMENTS, PARAMS
+    from runshift.sources.store import Store, StoreAddress
+
+    rng = random.Random(seed)
+    runs = [(f"r{i}", rng.choice(["1", "2"]), rng.choice(["FINISHED", None, "RUNNING"]),
+             1, 2, "active", "u") for i in range(12)]
+    params = [(r[0], k, rng.choice(["1", None, "x", "y"])) for r in runs
+              for k in ("a", "b") if rng.random() < 0.6]
+    metrics = [(r[0], rng.choice(["m", "M"]), rng.choice([1.0, None, float("nan")]),
+                rng.randint(0, 2), rng.randint(0, 2)) for r in runs for _ in range(3)
+               if rng.random() < 0.7]
+    files = [(r[0], rng.choice(["a.txt", "../x", "/abs", "d/..x", "d/e"]),
+              rng.choice([b"", b"1", None])) for r in runs if rng.random() < 0.5]
+    files = list({(r, p): (r, p, c) for r, p, c in files}.values())
+    exps = [("1", "one", "l", "active"), ("2", "two", "l", "deleted")]
+    names = {"experiments": "experiments", "runs": "runs", "tags": "run_tags",
+             "params": "run_params", "metrics": "metric_log", "artifacts": "artifact_files"}
+    store = Store(spark, StoreAddress("parquet", "/nowhere"),
+                  experiments=spark.createDataFrame(exps, EXPERIMENTS),
+                  runs=spark.createDataFrame(runs, RUNS),
+                  tags=spark.createDataFrame([], TAGS),
+                  params=spark.createDataFrame(params, PARAMS),
+                  metrics=spark.createDataFrame(metrics, METRICS),
+                  artifacts=spark.createDataFrame(files, ARTIFACTS), table_names=names)
+    target = spark.createDataFrame([], EXPERIMENTS)
+    latest = brute_latest(metrics)
+    for options in (MigrationOptions.notebook("m", 1, "file:/t"),
+                    MigrationOptions.script("m", 1, "file:/t")):
+        plan = plan_migration(store, target, select_all(store.experiments), options)
+        got = {r.source_run_id: r.failed_stage for r in plan.outcomes.collect()}
+        want = {r[0]: brute_stage(r, params, latest, files, options.artifacts_fail_runs)
+                for r in runs}
+        assert got == want
