@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.llm import exact_dedup, sharding
+from runshift.llm import byte_bpe, exact_dedup, packing, sharding
 
 SHARDS = 40
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text; the newest (largest id) of each stays."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"), keep="largest")
@@ -24,3 +31,23 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level token ids and the bytes they decode to, as digests."""
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken")))
+    ids = _table(spark, folder, "documents").select("doc_id", bpe.encode()("text").alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                      F.sha2(listed, 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode()("ids"), 256).alias("decoded_sha256"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of at most 2048 tokens: which piece of which document goes where."""
+    return pack_table(_table(spark, folder, "documents"))
+
+
+def pack_table(docs: DataFrame) -> DataFrame:
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as definition:
+        return packing.pack_documents(docs, definition.read(), END_OF_DOCUMENT)
