@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.llm import byte_bpe, exact_dedup, packing, sharding
+from runshift.llm import byte_bpe, exact_dedup, packing, sharding, simhash
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
+SHINGLE_WORDS = 3
+DIFFERING_BITS = 3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +53,11 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_table(docs: DataFrame) -> DataFrame:
     with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as definition:
         return packing.pack_documents(docs, definition.read(), END_OF_DOCUMENT)
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents: three-word shingles, at most three differing bits."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"),
+                                    SHINGLE_WORDS, DIFFERING_BITS)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                        "component_id")
