@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.llm import byte_bpe, exact_dedup, packing, sharding, simhash
+from runshift.llm import (byte_bpe, embedding_dedup, exact_dedup, main_text, packing, sharding,
+                          simhash)
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
@@ -61,3 +62,13 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
                                     SHINGLE_WORDS, DIFFERING_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.95 or more; the smallest id of each is kept."""
+    return embedding_dedup.near_duplicate_embeddings(_table(spark, folder, "embeddings"), 0.95)
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))

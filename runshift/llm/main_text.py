@@ -185,9 +185,9 @@ def learn_weights(pages: DataFrame, html_column: str = "html") -> dict[str, floa
     return weights({(r["kind"], r["inside"]): r["n"] for r in rows})
 
 
-def extract_main_text(pages: DataFrame, id_column: str = "page_id",
-                      html_column: str = "html") -> DataFrame:
-    """One row per page: ``page_id``, ``text`` and ``n_chars`` (code points).
+def extract_main_text(pages: DataFrame, html_column: str = "html",
+                      keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+    """One row per page: the columns to keep, ``text`` and ``n_chars`` (code points).
 
     A NULL or empty page, and one without any main text, gives an empty text. White space
     inside a block becomes one space. Repeated rows are returned as often as they occur.
@@ -198,6 +198,5 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id",
     def extracted(column: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "", scores) for page in column], pa.string())
 
-    return pages.select(F.col(id_column).alias("page_id"),
-                        extracted(F.col(html_column)).alias("text")).select(
-        "page_id", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return pages.select(*keep, extracted(F.col(html_column)).alias("text")).select(
+        *keep, "text", F.length("text").cast("bigint").alias("n_chars"))
