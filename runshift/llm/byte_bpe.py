@@ -101,14 +101,18 @@ class ByteBpe:
         self.definition = tokenizer_json(ranks)
 
     def encode(self) -> Callable:
-        """string -> array<int>: the ids; none for a NULL or empty text."""
+        """string -> array<int>: the ids; none for a NULL or empty text.
+
+        The function is declared nondeterministic, though it isn't: Spark would otherwise
+        repeat it for every later use of its column.
+        """
         definition = self.definition
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
             return _id_lists([encode_text(t.as_py() or "", definition) for t in texts])
 
-        return ids
+        return ids.asNondeterministic()
 
     def decode(self) -> Callable:
         """array<int> -> binary: the bytes of the encoded text; empty for NULL."""

@@ -7,7 +7,7 @@ from string import punctuation
 
 import numpy as np
 
-ENTRIES = 400_000
+ENTRIES = 1_000_000
 LONGEST = 48
 _LATIN_END = "İ"  # from here on, lower case can be more than letters
 

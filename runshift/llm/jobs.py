@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.llm import (byte_bpe, embedding_dedup, exact_dedup, main_text, packing, sharding,
-                          simhash)
+from runshift.llm import (byte_bpe, embedding_dedup, exact_dedup, labelled, main_text, packing,
+                          quality, sharding, simhash, toxicity)
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
@@ -72,3 +72,24 @@ def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def score_documents_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labelled ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = labelled.in_fold(F.col("doc_id"), 3, 1)
+    model = quality.train(docs, labels, held_out)
+    return _scores(docs, held_out, quality.score_quality(docs, model))
+
+
+def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = labelled.in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.train(docs, _table(spark, folder, "labels"), held_out)
+    return _scores(docs, held_out, toxicity.score_toxicity(docs, model))
+
+
+def _scores(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
