@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runshift.llm import (byte_bpe, embedding_dedup, exact_dedup, labelled, main_text, packing,
-                          quality, sharding, simhash, toxicity)
+                          quality, repeats, sharding, simhash, toxicity)
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
 SHINGLE_WORDS = 3
 DIFFERING_BITS = 3
+PASSAGE_BYTES = 400
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +94,8 @@ def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def _scores(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur more than once."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"), PASSAGE_BYTES)

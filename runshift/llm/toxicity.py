@@ -57,9 +57,10 @@ def marks(found: set[str]) -> set[str]:
 
 
 def swapped(found: set[str]) -> list[set[str]]:
-    """The same words with one group's name at a time exchanged for each other of its kind."""
-    return [found - {term} | {other} for term in sorted(found & _KIND.keys())
-            for other in IDENTITY_TERMS[_KIND[term]] if other not in found]
+    """The same words with one group's name at a time left out, or exchanged for each other
+    of its kind."""
+    return [found - {term} | other for term in sorted(found & _KIND.keys())
+            for other in (set(), *({o} for o in IDENTITY_TERMS[_KIND[term]] if o not in found))]
 
 
 class _Rows:
@@ -92,7 +93,7 @@ class ToxicityModel:
 
 
 def fit(rows: list[list[set[str]]], labels: np.ndarray, vocabulary: list[str],
-        fairness: float = 1.0, ridge: float = 0.3, steps: int = 600) -> ToxicityModel:
+        fairness: float = 1.0, ridge: float = 0.1, steps: int = 600) -> ToxicityModel:
     """Minimise log loss + ridge + fairness x squared score changes under swapped names.
 
     A row holds a text's marks, then those of its counterfactual versions. Without any label
