@@ -99,3 +99,31 @@ def _scores(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur more than once."""
     return repeats.repeated_passages(_table(spark, folder, "documents"), PASSAGE_BYTES)
+
+
+def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without those that the toxicity classifier rejects."""
+    held_out = labelled.in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.train(docs, _table(spark, folder, "labels"), held_out)
+    return docs.where(toxicity.score_toxicity(docs, model) < 0.5)
+
+
+def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with one document for each text, the newest."""
+    return exact_dedup.drop_exact_duplicates(docs, keep="largest")
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group."""
+    return simhash.drop_near_duplicates(docs, SHINGLE_WORDS, DIFFERING_BITS)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without the passages that occur more than once; ``n_chars`` follows."""
+    cut = repeats.drop_repeated_passages(docs, PASSAGE_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The training sequences of ``docs``."""
+    return pack_table(docs)

@@ -7,18 +7,17 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved in the session's checkpoint folder.
-
-    The folder is ``spark.checkpoint.dir``, or the one already set on the context; a new
-    temporary folder is used only where neither is set, as on a single machine.
-    """
-    spark = df.sparkSession
+def checkpoint_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or the folder already set on the context. A new temporary
+    one is set only where there is neither, as on a single machine."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_configured(spark) or tempfile.mkdtemp(prefix="run-"))
-    return df.checkpoint(eager=True)
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                                 or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
 
 
-def _configured(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
