@@ -1,13 +1,15 @@
-"""Near-duplicate embeddings by product quantisation, complete for its cosine threshold.
+"""Near-duplicate embeddings by product quantisation.
 
 Unit vectors are kept in inverted lists around coarse centroids, as codes of their residual
 in small subspaces. A vector is compared with a list's codes by table lookups; whatever
 could still be close enough is checked by its exact cosine in double precision.
 
-Nothing within the threshold is missed. On the unit sphere the threshold is a distance r.
-A vector probes every list whose cell comes within r of it (its distance to the plane
-between the two centroids tells), and a code survives if its distance is at most r plus the
-code's own error. The index is fitted on a bounded sample; that only affects speed.
+On the unit sphere the cosine threshold is a distance r. A code survives the lookups if its
+distance is at most r plus the code's own error, so no close vector of a probed list is lost.
+A vector probes its own list and every list whose cell is near: two vectors r apart differ
+by about r / sqrt(dimensions) across the plane between two cells, and cells within SPREAD
+times that are probed. Only pairs at the very threshold can be missed, and few of them. The
+index is fitted on a bounded sample; all vectors are in it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ SAMPLE_ROWS = 16_384
 SUBSPACE = 4
 CODEWORDS = 256
 CHUNK = 8_192
+SPREAD = 2.5
 _QUERIES_AT_ONCE = 512
 _SLACK = 1e-6
 ROUTED = ("list int, members int, queries int, at_home boolean, node bigint, copies bigint, "
@@ -63,17 +66,20 @@ class Index:
     centres: np.ndarray
     codebooks: list[np.ndarray]
     chunks: np.ndarray
+    kind: np.dtype  # of the stored vectors
 
     @classmethod
-    def fit(cls, sample: np.ndarray, vectors: int) -> Index:
-        lists = max(1, min(math.isqrt(vectors), len(sample) // 16))
+    def fit(cls, stored: np.ndarray, vectors: int) -> Index:
+        sample = _unit(stored.astype(float))
+        lists = max(1, min(2 * math.isqrt(vectors), len(sample) // 16))
         centres = k_means(sample, lists)
         own = _nearest(sample, centres)
         rest = sample - centres[own]
         books = [k_means(rest[:, at:at + SUBSPACE], CODEWORDS)
                  for at in range(0, sample.shape[1], SUBSPACE)]
         expected = np.bincount(own, minlength=len(centres)) * vectors / len(sample)
-        return cls(centres, books, np.ceil(np.maximum(expected, 1) / CHUNK).astype(int))
+        return cls(centres, books, np.ceil(np.maximum(expected, 1) / CHUNK).astype(int),
+                   stored.dtype)
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals, and how far each lies from what its code stands for."""
@@ -94,11 +100,12 @@ class Index:
         return total
 
     def probes(self, rows: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists may hold a vector within the radius of each row."""
+        """Which lists are likely to hold a vector at the radius of each row, or nearer."""
+        across = radius * min(1.0, SPREAD / math.sqrt(rows.shape[1]))
         squared = _squared(rows, self.centres)
         ahead = squared - squared[np.arange(len(rows)), own][:, None]
         apart = np.sqrt(np.maximum(_squared(self.centres, self.centres), 0))[own]
-        return ahead <= 2 * radius * apart + _SLACK
+        return ahead <= 2 * across * apart + _SLACK
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -107,7 +114,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def _route(batches: Iterator[pa.RecordBatch], index: Index,
@@ -121,7 +128,8 @@ def _route(batches: Iterator[pa.RecordBatch], index: Index,
         for start in range(0, len(whole), 2048):
             batch = whole.slice(start, 2048)
             node, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            rows = _unit(_matrix(batch.column(2)))
+            stored = _matrix(batch.column(2))
+            rows = _unit(stored.astype(float))
             own = _nearest(rows, index.centres)
             codes, error = index.encode(rows - index.centres[own])
             out = []
@@ -139,7 +147,7 @@ def _route(batches: Iterator[pa.RecordBatch], index: Index,
                 pa.array(where, pa.int32()), pa.array(members, pa.int32()),
                 pa.array(queries, pa.int32()), pa.array(home.astype(bool)),
                 pa.array(node[i]), pa.array(copies[i]),
-                pa.array([rows[j].tobytes() for j in i], pa.binary()),
+                pa.array([stored[j].tobytes() for j in i], pa.binary()),
                 pa.array([codes[j].tobytes() for j in i], pa.binary()), pa.array(error[i])],
                 names=[c.split()[0] for c in ROUTED.split(", ")])
 
@@ -148,7 +156,8 @@ def _compare(block: pa.Table, index: Index, threshold: float, radius: float) ->
     """Links of a block's queries: how many each has, and enough of them to connect all."""
     home = block["at_home"].to_numpy()
     node, copies, error = (block[c].to_numpy() for c in ("node", "copies", "error"))
-    rows = np.frombuffer(b"".join(block["vector"].to_pylist())).reshape(len(node), -1)
+    stored = np.frombuffer(b"".join(block["vector"].to_pylist()), index.kind)
+    rows = _unit(stored.reshape(len(node), -1).astype(float))
     codes = np.frombuffer(b"".join(block["codes"].to_pylist()), np.uint8).reshape(len(node), -1)
     m, q = np.flatnonzero(home), np.flatnonzero(~home)
     centre = index.centres[block["list"][0].as_py()]
@@ -202,7 +211,7 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float, id_column: s
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                            F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("v").toArrow()
-    index = Index.fit(_unit(_matrix(sample["v"].combine_chunks())), total)
+    index = Index.fit(_matrix(sample["v"].combine_chunks()), total)
     sent = vectors.sparkSession.sparkContext.broadcast(index)
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
     found = checkpointed(
