@@ -30,7 +30,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node that has a link.
+    """``node`` and ``component`` (its smallest node) for every linked node but the smallest
+    of each component.
 
     ``links`` has two BIGINT columns, in any order and with repeats; links of a node to
     itself and links with a NULL end are ignored.

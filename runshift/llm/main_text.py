@@ -57,6 +57,7 @@ _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
 _PARTS = re.compile(r"[a-z]+")
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 _ASIDE_WORDS = frozenset(ASIDE_WORDS)
+_WITHIN = frozenset((*INLINE, WORD, LINKED_WORD))  # what a block of text consists of
 
 Token = tuple[str, str, bool]  # kind, text (of words), lies in an aside
 
@@ -151,14 +152,19 @@ def main_text(page: str, scores: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    start, end = region
+    while 0 < start < end and own[start - 1][0].lstrip("/") in _WITHIN:  # whole blocks only
+        start -= 1
+    while start < end < len(own) and own[end][0].lstrip("/") in _WITHIN:
+        end += 1
     blocks, parts = [], []
-    for kind, text, aside in [*own[slice(*region)], ("p", "", False)]:
+    for kind, text, aside in [*own[start:end], ("p", "", False)]:
         if text:
             if not aside:
                 parts.append(html.unescape(text))
         elif kind == "br":
             parts.append(" ")
-        elif kind.lstrip("/") not in INLINE:
+        elif kind.lstrip("/") not in _WITHIN:
             if block := " ".join("".join(parts).split()):
                 blocks.append(block)
             parts = []
