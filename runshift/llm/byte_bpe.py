@@ -12,14 +12,16 @@ them as text, so characters that were split between tokens come back whole.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runshift.llm.chunk_cache import EncodedChunks
@@ -145,6 +147,36 @@ class ByteBpe:
         return places
 
 
+def token_digests(docs: DataFrame, bpe: ByteBpe, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by commas) and
+    ``decoded_sha256`` (of the bytes they decode to): enough to compare two tokenisations,
+    or to see that one loses nothing, without keeping any ids.
+
+    NULL and empty texts have no tokens. Ids never leave the task, one text at a time.
+    """
+    definition, tokens = bpe.definition, bpe.tokens
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimal = [str(i) for i in range(len(tokens))]
+        for batch in batches:
+            rows = []
+            for text in batch.column(1):
+                ids = np.frombuffer(encode_text(text.as_py() or "", definition), "<u4").tolist()
+                listed = ",".join(map(decimal.__getitem__, ids))
+                decoded = b"".join(map(tokens.__getitem__, ids))
+                rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(),
+                             hashlib.sha256(decoded).hexdigest()))
+            columns = list(zip(*rows)) or [[]] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(columns[0], pa.int64()),
+                 *(pa.array(c, pa.string()) for c in columns[1:])],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_column).mapInArrow(
+        digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def _id_lists(found: list[bytes]) -> pa.Array:
     offsets = np.zeros(len(found) + 1, np.int32)
     np.cumsum([len(x) // 4 for x in found], out=offsets[1:])

@@ -40,11 +40,7 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte-level token ids and the bytes they decode to, as digests."""
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken")))
-    ids = _table(spark, folder, "documents").select("doc_id", bpe.encode()("text").alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(listed, 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode()("ids"), 256).alias("decoded_sha256"))
+    return byte_bpe.token_digests(_table(spark, folder, "documents"), bpe)
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
