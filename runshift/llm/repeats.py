@@ -249,20 +249,19 @@ def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
     anchors = texts.mapInArrow(
         lambda it: _anchors(it, length),
         "key bigint, first bigint, last bigint, gram bigint, around bigint")
-    repeated = checkpointed(anchors.groupBy("gram").agg(
-        F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
-        .where("n > 1").select("gram", "mixed"))
+    repeated = checkpointed(anchors.groupBy("gram").count().where("count > 1").select("gram"))
     rows = checkpointed(anchors.join(repeated, "gram"))
     # Of equal stretches among different ones, a single one takes part in the comparison.
-    classes = rows.where("mixed").groupBy("gram", "around").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("least"))
-    state = (F.when(~F.col("mixed"), SETTLED).when(F.col("copies") == 1, OPEN)
+    mixed = rows.groupBy("gram").agg((F.min("around") != F.max("around")).alias("mixed"))
+    classes = (rows.join(mixed.where("mixed"), "gram").groupBy("gram", "around")
+               .agg(F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("least")))
+    state = (F.when(F.col("copies").isNull(), SETTLED).when(F.col("copies") == 1, OPEN)
              .when(F.col("least") == F.struct("key", "first"), PARTNER).otherwise(SETTLED))
     known = rows.join(classes, ["gram", "around"], "left").select(
         "key", F.struct("first", "last", state.alias("state")).alias("stretch"))
     listed = known.groupBy("key").agg(F.collect_list("stretch").alias("stretches"))
-    touched = checkpointed(texts.join(listed, "key").dropDuplicates(["key"])
-                           .select("key", "text", "stretches"))
+    # Not saved: the texts are shuffled once, and the last join finds them in place.
+    touched = texts.join(listed, "key").dropDuplicates(["key"]).select("key", "text", "stretches")
     order = ["lead", "mark", "key", "place"]
     buckets = (touched.mapInArrow(
         lambda it: _open_suffixes(it, length),
