@@ -32,7 +32,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def store_key_check(stores: dict[str, Store]) -> DataFrame:
+def store_key_check(stores: dict[str, Store], with_artifacts: bool = True) -> DataFrame:
     """Every key value that occurs more than once, per store and table.
 
     Matching is exact text; NULL keys group together and stay NULL in ``key_value``.
@@ -41,6 +41,8 @@ def store_key_check(stores: dict[str, Store]) -> DataFrame:
     parts = []
     for label, store in stores.items():
         for logical, keys in UNIQUE_KEYS:
+            if logical == "artifacts" and not with_artifacts:
+                continue
             df = store.table(logical)
             parts.append(
                 df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))

@@ -43,12 +43,14 @@ def metric_log_duplicates(metrics: DataFrame) -> DataFrame:
 def late_metric_points(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per run, the points logged after the run's end time.
 
-    Only two narrow columns of the log take part in the join; a run with a very long
-    history is split across tasks by adaptive execution's skew handling.
+    Only two narrow columns of the log take part in the join. The late points are dealt out
+    anew before they are counted: a join whose shuffle also served the grouping could not
+    be split, and a run with a very long history would be one task's work.
     """
     ends = runs.where(F.col("end_time").isNotNull()).select("run_id", "end_time")
     late = (metrics.select("run_id", "logged_at").join(ends, "run_id", "inner")
-            .where(F.col("logged_at") > F.col("end_time")))
+            .where(F.col("logged_at") > F.col("end_time"))
+            .repartition(F.col("run_id"), F.xxhash64("logged_at")))
     return late.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("late_points"),
         F.min("logged_at").alias("first_late_at"),

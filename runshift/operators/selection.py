@@ -1,13 +1,15 @@
 """Choosing what to migrate: experiment views, selectors and the runs they bring.
 
 The full view holds every experiment whatever its lifecycle stage; the default view holds
-only active ones. A migration selects from the full view: all experiments, or one by id,
-or one by exact name. ``all`` wins over an id, an id over a name, and an empty string
-counts as not given.
+only active ones. A migration selects from the full view: all experiments, or a list of ids,
+or one by id, or one by exact name. ``all`` wins over ids, an id over a name, and an empty
+string counts as not given.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +46,30 @@ def select_by_name(experiments: DataFrame, experiment_name: str) -> DataFrame:
     return chosen
 
 
+def select_by_ids(experiments: DataFrame, experiment_ids: Sequence[str]) -> DataFrame:
+    """The experiments with these ids (compared as text), deleted or not. Order and repeats
+    don't matter; an empty list or an id that no experiment has is an error."""
+    if not experiment_ids:
+        raise ValueError("experiment_ids is empty")
+    wanted = experiments.sparkSession.createDataFrame(
+        [(i,) for i in sorted(set(experiment_ids))], "experiment_id string")
+    unknown = wanted.join(experiments, "experiment_id", "left_anti").limit(5).collect()
+    if unknown:
+        raise ExperimentNotFound(
+            f"no experiment with id {', '.join(repr(r.experiment_id) for r in unknown)}")
+    return experiments.join(wanted, "experiment_id", "left_semi").select(experiments.columns)
+
+
 def select_experiments(experiments: DataFrame, *, all_experiments: bool = False,
+                       experiment_ids: Sequence[str] | None = None,
                        experiment_id: str | None = None,
                        experiment_name: str | None = None) -> DataFrame:
-    """Apply the selector precedence: all, then id, then name; no selector is an error."""
+    """Apply the selector precedence: all, then a list of ids, then one id, then a name; no
+    selector is an error."""
     if all_experiments:
         return select_all(experiments)
+    if experiment_ids is not None:
+        return select_by_ids(experiments, experiment_ids)
     if experiment_id:
         return select_by_id(experiments, experiment_id)
     if experiment_name:

@@ -21,6 +21,10 @@ from runshift.operators.tags import scrub_tags
 from runshift.options import MigrationOptions
 
 
+#: Run ids that may be sent to every task: about 100 MB of them.
+BROADCAST_RUNS = 1_000_000
+
+
 def run_records(runs: DataFrame, tags: DataFrame, params: DataFrame,
                 metrics: DataFrame) -> DataFrame:
     """One row per run with its tags, params and latest metrics as maps (empty, not NULL).
@@ -109,11 +113,19 @@ def copy_metrics(latest: DataFrame, outcomes: DataFrame, options: MigrationOptio
 def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str) -> DataFrame:
     """Files of successful runs whose whole tree is readable, under their new ids.
 
-    The file table only meets a one-column set of run ids in a semi join, so its bytes are
-    always the streamed side (never broadcast), and the new id is recomputed from its hash
-    instead of being joined in.
+    File bytes stay where they are read. What is joined is the set of runs whose files are
+    left out, mostly a few failed ones: it is found on key columns, saved and counted, and
+    sent to every task while it is small. Beyond that the files themselves are joined, by
+    run and path, so that one run's files still spread over tasks. New ids are recomputed
+    from their hash instead of being joined in.
     """
     copied = successful(outcomes).where(~F.col("artifacts_failed")).select(
         F.col("source_run_id").alias("run_id"))
-    return artifacts.join(copied, "run_id", "left_semi").select(
-        run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path", "content")
+    keys = artifacts.select("run_id", "path")
+    left_out = keys.select("run_id").distinct().join(copied, "run_id", "left_anti").checkpoint()
+    if left_out.count() <= BROADCAST_RUNS:
+        kept = artifacts.join(F.broadcast(left_out), "run_id", "left_anti")
+    else:
+        kept = artifacts.join(keys.join(left_out, "run_id"), ["run_id", "path"], "left_anti")
+    return kept.select(run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path",
+                       "content")

@@ -17,7 +17,7 @@ from runshift.operators.lineage import run_lineage as _run_lineage
 from runshift.operators.outcomes import outcome_columns
 from runshift.options import MigrationOptions
 from runshift.plans.migrate import MigrationPlan, plan_migration
-from runshift.sources.store import Store, read_store, store_row_counts
+from runshift.sources.store import CLUSTER_SCHEMES, Store, read_store, store_row_counts
 
 #: Packaged job configuration: the first migration ("m1") of a store, stamped at one fixed
 #: instant (epoch ms) so that re-running a job reproduces its ids and rows exactly, with
@@ -42,9 +42,16 @@ def script_options(**overrides) -> MigrationOptions:
     return MigrationOptions.script(MIGRATION_ID, MIGRATED_AT, ARTIFACT_ROOT, **overrides)
 
 
+def open_store(spark: SparkSession, store_dir: str, prefix: str = "",
+               missing_as_empty: bool = False) -> Store:
+    """A store folder, on whichever file system the cluster has it."""
+    return read_store(spark, store_dir, prefix, missing_as_empty=missing_as_empty,
+                      file_schemes=CLUSTER_SCHEMES)
+
+
 def open_stores(spark: SparkSession, store_dir: str) -> tuple[Store, Store]:
-    source = read_store(spark, store_dir)
-    target = read_store(spark, store_dir, TARGET_PREFIX, missing_as_empty=True)
+    source = open_store(spark, store_dir)
+    target = open_store(spark, store_dir, TARGET_PREFIX, missing_as_empty=True)
     return source, target
 
 
@@ -76,26 +83,26 @@ def store_key_check(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def select_all(spark: SparkSession, store_dir: str) -> DataFrame:
-    return selection.select_all(read_store(spark, store_dir).experiments)
+    return selection.select_all(open_store(spark, store_dir).experiments)
 
 
 def select_by_id(spark: SparkSession, store_dir: str) -> DataFrame:
-    return selection.select_by_id(read_store(spark, store_dir).experiments,
+    return selection.select_by_id(open_store(spark, store_dir).experiments,
                                   DEFAULT_EXPERIMENT_ID)
 
 
 def select_by_name(spark: SparkSession, store_dir: str) -> DataFrame:
-    return selection.select_by_name(read_store(spark, store_dir).experiments,
+    return selection.select_by_name(open_store(spark, store_dir).experiments,
                                     DEFAULT_EXPERIMENT_NAME)
 
 
 def scan_runs(spark: SparkSession, store_dir: str) -> DataFrame:
-    source = read_store(spark, store_dir)
+    source = open_store(spark, store_dir)
     return selection.scan_runs(source.runs, selection.select_all(source.experiments))
 
 
 def source_catalog_listing(spark: SparkSession, store_dir: str) -> DataFrame:
-    return selection.experiment_catalog(read_store(spark, store_dir).experiments)
+    return selection.experiment_catalog(open_store(spark, store_dir).experiments)
 
 
 # Experiments and the run map.
@@ -173,49 +180,49 @@ def copy_artifacts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def run_records(spark: SparkSession, store_dir: str) -> DataFrame:
-    s = read_store(spark, store_dir)
+    s = open_store(spark, store_dir)
     return transform.run_records(s.runs, s.tags, s.params, s.metrics)
 
 
 # Tags and metrics.
 
 def scrub_tags(spark: SparkSession, store_dir: str) -> DataFrame:
-    return tags.scrub_tags(read_store(spark, store_dir).tags, notebook_options().drop_tags)
+    return tags.scrub_tags(open_store(spark, store_dir).tags, notebook_options().drop_tags)
 
 
 def dropped_tags(spark: SparkSession, store_dir: str) -> DataFrame:
-    return tags.dropped_tags(read_store(spark, store_dir).tags, notebook_options().drop_tags)
+    return tags.dropped_tags(open_store(spark, store_dir).tags, notebook_options().drop_tags)
 
 
 def parent_links_dropped(spark: SparkSession, store_dir: str) -> DataFrame:
-    s = read_store(spark, store_dir)
+    s = open_store(spark, store_dir)
     return tags.parent_links_dropped(s.runs, s.tags)
 
 
 def run_lineage(spark: SparkSession, store_dir: str) -> DataFrame:
-    s = read_store(spark, store_dir)
+    s = open_store(spark, store_dir)
     return _run_lineage(s.runs, s.tags)
 
 
 def latest_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
-    return metrics.latest_metrics(read_store(spark, store_dir).metrics)
+    return metrics.latest_metrics(open_store(spark, store_dir).metrics)
 
 
 def metric_history_dropped(spark: SparkSession, store_dir: str) -> DataFrame:
-    return metrics.metric_history_dropped(read_store(spark, store_dir).metrics)
+    return metrics.metric_history_dropped(open_store(spark, store_dir).metrics)
 
 
 def metric_log_duplicates(spark: SparkSession, store_dir: str) -> DataFrame:
-    return metrics.metric_log_duplicates(read_store(spark, store_dir).metrics)
+    return metrics.metric_log_duplicates(open_store(spark, store_dir).metrics)
 
 
 def late_metric_points(spark: SparkSession, store_dir: str) -> DataFrame:
-    s = read_store(spark, store_dir)
+    s = open_store(spark, store_dir)
     return metrics.late_metric_points(s.runs, s.metrics)
 
 
 def approx_metric_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    return metrics.approx_metric_quantiles(read_store(spark, store_dir).metrics)
+    return metrics.approx_metric_quantiles(open_store(spark, store_dir).metrics)
 
 
 # Reports.
@@ -252,15 +259,15 @@ def resurrected_records(spark: SparkSession, store_dir: str) -> DataFrame:
 # Artifacts.
 
 def list_artifacts(spark: SparkSession, store_dir: str) -> DataFrame:
-    return art.list_artifacts(read_store(spark, store_dir).artifacts)
+    return art.list_artifacts(open_store(spark, store_dir).artifacts)
 
 
 def list_artifact_dir(spark: SparkSession, store_dir: str) -> DataFrame:
-    return art.list_artifacts(read_store(spark, store_dir).artifacts, LISTED_DIR)
+    return art.list_artifacts(open_store(spark, store_dir).artifacts, LISTED_DIR)
 
 
 def runs_with_artifacts(spark: SparkSession, store_dir: str) -> DataFrame:
-    s = read_store(spark, store_dir)
+    s = open_store(spark, store_dir)
     return art.runs_with_artifacts(s.runs, s.artifacts)
 
 
@@ -270,25 +277,25 @@ def artifact_paths(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def artifact_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
-    return art.artifact_outcomes(read_store(spark, store_dir).artifacts)
+    return art.artifact_outcomes(open_store(spark, store_dir).artifacts)
 
 
 def unsafe_artifact_paths(spark: SparkSession, store_dir: str) -> DataFrame:
-    return art.unsafe_artifact_paths(read_store(spark, store_dir).artifacts)
+    return art.unsafe_artifact_paths(open_store(spark, store_dir).artifacts)
 
 
 def approx_artifact_size_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    return art.approx_artifact_size_quantiles(read_store(spark, store_dir).artifacts)
+    return art.approx_artifact_size_quantiles(open_store(spark, store_dir).artifacts)
 
 
 # Store audits.
 
 def orphan_child_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    return audit.orphan_child_rows(read_store(spark, store_dir))
+    return audit.orphan_child_rows(open_store(spark, store_dir))
 
 
 def case_conflicting_keys(spark: SparkSession, store_dir: str) -> DataFrame:
-    return audit.case_conflicting_keys(read_store(spark, store_dir))
+    return audit.case_conflicting_keys(open_store(spark, store_dir))
 
 
 def experiment_name_near_misses(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -297,15 +304,15 @@ def experiment_name_near_misses(spark: SparkSession, store_dir: str) -> DataFram
 
 
 def source_name_collisions(spark: SparkSession, store_dir: str) -> DataFrame:
-    return audit.source_name_collisions(read_store(spark, store_dir).experiments)
+    return audit.source_name_collisions(open_store(spark, store_dir).experiments)
 
 
 def migration_size_by_experiment(spark: SparkSession, store_dir: str) -> DataFrame:
-    return audit.migration_size_by_experiment(read_store(spark, store_dir))
+    return audit.migration_size_by_experiment(open_store(spark, store_dir))
 
 
 def approx_distinct_keys_by_experiment(spark: SparkSession, store_dir: str) -> DataFrame:
-    return audit.approx_distinct_keys_by_experiment(read_store(spark, store_dir))
+    return audit.approx_distinct_keys_by_experiment(open_store(spark, store_dir))
 
 
 # Triage reports of a planned migration.

@@ -7,7 +7,8 @@ plan with outcomes, latest metrics), lazily, writing nothing. ``migrate`` runs t
    stop the job before any write);
 2. select experiments (an unknown id or name stops the job before any write);
 3. save the experiment map, the run plan with its outcomes and the latest metrics to a
-   staging folder and read them back, so that appends to the target cannot change them;
+   staging folder of this very job and read them back, so that appends to the target
+   cannot change them;
 4. append experiments, then tags, params, metrics and artifacts, then runs last, so that
    a visible run is complete. Each append adds only rows whose key is not yet in the
    table (an anti join on the table's key, reading key columns only), so re-running the
@@ -20,7 +21,9 @@ The number of Spark jobs is fixed: it does not grow with experiments, runs or ke
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +44,16 @@ from runshift.operators.transform import (
 )
 from runshift.options import MigrationOptions
 from runshift.schemas import TABLE_KEYS
-from runshift.sources.store import Store, append_table, read_store
+from runshift.sources.store import FILE_SCHEMES, Store, append_table, read_store
 
 #: Order of the appends: runs last, so that a run is visible only with all its children.
 WRITE_ORDER = ("experiments", "tags", "params", "metrics", "artifacts", "runs")
 
 
+class StagingConflict(ValueError):
+    """The staging folder holds the plan of another job; nothing was written."""
+
+
 class StoreKeyError(ValueError):
     """A store holds a repeated id, name or child key; nothing was written."""
 
@@ -144,27 +151,39 @@ def migrate_runs(source: Store, plan: MigrationPlan) -> dict[str, DataFrame]:
     return {**plan.target_rows(source), "outcomes": plan.run_outcomes()}
 
 
-def check_unique_keys(source: Store, target: Store) -> None:
+def check_unique_keys(source: Store, target: Store, with_artifacts: bool = True) -> None:
     """Raise :class:`StoreKeyError` when either store repeats a key or an experiment name.
 
     One counting job covers every key of both stores; a sample is fetched only on failure.
+    Without ``with_artifacts`` the artifact tables are not read.
     """
-    problems = store_key_check({"source": source, "target": target})
+    problems = store_key_check({"source": source, "target": target}, with_artifacts)
     if problems.count():
         shown = "; ".join(f"{r.store}.{r.table_name}({r.key_columns})={r.key_value} x"
                           f"{r.occurrences}" for r in problems.limit(5).collect())
         raise StoreKeyError(f"repeated keys, nothing written: {shown}")
 
 
-def default_staging(spark: SparkSession, target: Store, migration_id: str) -> str:
-    """``<spark.checkpoint.dir>/runshift-staging/<target hash>/<migration_id>``."""
+def describe_job(source: Store, options: MigrationOptions, **selector) -> str:
+    """What one migration does, as text: its source, what it selects, and its options."""
+    given = {k: sorted(set(v)) if k == "experiment_ids" else v
+             for k, v in selector.items() if v or v == []}
+    chosen = "all_experiments" if "all_experiments" in given else next(
+        (k for k in ("experiment_ids", "experiment_id", "experiment_name") if k in given), None)
+    where = (source.address.kind, source.address.location, source.address.table_prefix)
+    return json.dumps({"source": where, "selector": [chosen, given.get(chosen)],
+                       "options": asdict(options)}, sort_keys=True)
+
+
+def default_staging(spark: SparkSession, target: Store, job: str) -> str:
+    """``<spark.checkpoint.dir>/runshift-staging/<target hash>/<job hash>``: a retry finds its
+    own staged plan, and no other job's."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir on the session or pass staging_uri")
     where = f"{target.address.kind}:{target.address.location}|{target.address.table_prefix}"
-    digest = hashlib.md5(where.encode("utf-8")).hexdigest()
-    mid = hashlib.md5(migration_id.encode("utf-8")).hexdigest()
-    return f"{base.rstrip('/')}/runshift-staging/{digest}/{mid}"
+    digests = (hashlib.md5(text.encode("utf-8")).hexdigest() for text in (where, job))
+    return "/".join([base.rstrip("/"), "runshift-staging", *digests])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -181,26 +200,34 @@ def _marker(spark: SparkSession, path: str, label: str) -> None:
 
 
 def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame,
-               selected: DataFrame, options: MigrationOptions, staging: str,
-               only_selected_children: bool = False) -> MigrationPlan:
-    """Save the plan's relations to ``staging`` and return the plan read back from it.
-
-    The latest metrics and the classified experiments are written first and the outcomes
-    are computed from them, so the metric log is read once. When a complete staged plan
-    is already there (a resumed migration), it is reused as it is.
+               options: MigrationOptions, staging: str, *,
+               only_selected_children: bool | None = None, **selector) -> MigrationPlan:
+    """Save the relations of a plan to ``staging`` and return the plan read back from it.
+
+    ``selector`` is one of :func:`select_experiments`. The latest metrics and the classified
+    experiments are written first and the outcomes are computed from them, so the metric log
+    is read once. When the complete plan of the same job is already there (a resumed
+    migration), it is reused as it is; another job's plan is an error.
     """
+    job = describe_job(source, options, **selector)
     manifest = f"{staging}/_manifest"
-    if not _exists(spark, manifest):
+    if _exists(spark, manifest):
+        if spark.read.parquet(manifest).first()["label"] != job:
+            raise StagingConflict(f"{staging} holds the plan of another job, nothing written")
+    else:
+        selected = select_experiments(source.experiments, **selector)
+        some = (not selector.get("all_experiments") if only_selected_children is None
+                else only_selected_children)
         first = plan_migration(source, target_experiments, selected, options,
-                               only_selected_children=only_selected_children)
+                               only_selected_children=some)
         first.latest.write.mode("overwrite").parquet(f"{staging}/latest_metrics")
         first.classified.write.mode("overwrite").parquet(f"{staging}/classified")
         again = plan_migration(source, target_experiments, selected, options,
                                latest=spark.read.parquet(f"{staging}/latest_metrics"),
                                classified=spark.read.parquet(f"{staging}/classified"),
-                               only_selected_children=only_selected_children)
+                               only_selected_children=some)
         again.outcomes.write.mode("overwrite").parquet(f"{staging}/outcomes")
-        _marker(spark, manifest, options.migration_id)
+        _marker(spark, manifest, job)
     return MigrationPlan(options,
                          spark.read.parquet(f"{staging}/classified"),
                          spark.read.parquet(f"{staging}/latest_metrics"),
@@ -237,17 +264,19 @@ def append_missing(target: Store, logical: str, rows: DataFrame,
 
 
 def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
-                   all_experiments: bool = False, experiment_id: str | None = None,
-                   experiment_name: str | None = None,
-                   staging_uri: str | None = None) -> MigrationReport:
-    """Migrate between two opened stores (see the module docstring for the steps)."""
+                   staging_uri: str | None = None, **selector) -> MigrationReport:
+    """Migrate between two opened stores (see the module docstring for the steps).
+
+    ``selector`` is one of :func:`select_experiments`. Jobs that share a migration id but
+    differ in what they select or how are each done in full; what one has copied, another
+    doesn't copy again.
+    """
     spark = source.spark
-    check_unique_keys(source, target)
-    selected = select_experiments(source.experiments, all_experiments=all_experiments,
-                                  experiment_id=experiment_id, experiment_name=experiment_name)
-    staging = staging_uri or default_staging(spark, target, options.migration_id)
-    plan = stage_plan(spark, source, target.experiments, selected, options, staging,
-                      only_selected_children=not all_experiments)
+    check_unique_keys(source, target, not options.only_runs)
+    select_experiments(source.experiments, **selector)  # an unknown id or name ends here
+    staging = staging_uri or default_staging(spark, target,
+                                             describe_job(source, options, **selector))
+    plan = stage_plan(spark, source, target.experiments, options, staging, **selector)
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
         if logical in rows:
@@ -258,17 +287,15 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
 
 
 def migrate(spark: SparkSession, source_uri: str, target_uri: str, options: MigrationOptions,
-            *, all_experiments: bool = False, experiment_id: str | None = None,
-            experiment_name: str | None = None, staging_uri: str | None = None,
-            source_prefix: str = "", target_prefix: str = "",
-            jdbc_properties: dict[str, str] | None = None) -> MigrationReport:
+            *, staging_uri: str | None = None, source_prefix: str = "", target_prefix: str = "",
+            jdbc_properties: dict[str, str] | None = None,
+            file_schemes: Sequence[str] = FILE_SCHEMES, **selector) -> MigrationReport:
     """Open both stores by address and migrate; see :func:`migrate_stores`."""
-    source = read_store(spark, source_uri, source_prefix, jdbc_properties=jdbc_properties)
+    source = read_store(spark, source_uri, source_prefix, jdbc_properties=jdbc_properties,
+                        file_schemes=file_schemes)
     target = read_store(spark, target_uri, target_prefix, missing_as_empty=True,
-                        jdbc_properties=jdbc_properties)
-    return migrate_stores(source, target, options, all_experiments=all_experiments,
-                          experiment_id=experiment_id, experiment_name=experiment_name,
-                          staging_uri=staging_uri)
+                        jdbc_properties=jdbc_properties, file_schemes=file_schemes)
+    return migrate_stores(source, target, options, staging_uri=staging_uri, **selector)
 
 
 def preview(source: Store, target: Store, options: MigrationOptions, *,
@@ -281,8 +308,9 @@ def preview(source: Store, target: Store, options: MigrationOptions, *,
 
 
 __all__ = [
-    "MigrationPlan", "MigrationReport", "StoreKeyError", "WRITE_ORDER", "append_missing",
-    "check_unique_keys", "default_staging", "migrate", "migrate_experiments", "migrate_runs",
+    "MigrationPlan", "MigrationReport", "StagingConflict", "StoreKeyError", "WRITE_ORDER",
+    "append_missing", "check_unique_keys", "default_staging", "describe_job", "migrate",
+    "migrate_experiments", "migrate_runs",
     "migrate_stores", "plan_migration",
     "preview", "stage_plan",
 ]

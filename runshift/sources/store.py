@@ -1,7 +1,7 @@
 """Tracking stores held as tables.
 
-A store address is either a folder of Parquet tables (``file:`` URIs, other Hadoop file
-system URIs such as ``s3a:`` or ``hdfs:``, and bare paths) or a database reached over JDBC
+A store address is either a folder of Parquet tables (``file:`` URIs and bare paths, and the
+file systems of a cluster where the caller names their schemes) or a database reached over JDBC
 (``jdbc:`` URLs and ``postgresql``, ``mysql`` and ``sqlite`` addresses). ``http`` and
 ``https`` addresses name a tracking service, not tables, and are rejected with every other
 scheme before anything is read.
@@ -15,8 +15,9 @@ table ``t`` lives at ``<root>/<t>.parquet`` (a file or a directory of files).
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,12 @@ DEFAULT_TABLE_NAMES: dict[str, str] = {
     "artifacts": "artifact_files",
 }
 
-#: Schemes that address Parquet folders through Spark's file systems.
-FILE_SCHEMES = ("", "file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss", "wasb", "wasbs")
+#: Schemes that address Parquet folders unless the caller names others.
+FILE_SCHEMES = ("", "file")
+#: Schemes of Spark's file systems on a cluster, for callers to pass as ``file_schemes``.
+CLUSTER_SCHEMES = (*FILE_SCHEMES, "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss")
+#: A database table is read as one query for each first digit of its hexadecimal run ids.
+RUN_ID_DIGITS = "0123456789abcdef"
 #: Database schemes, with the JDBC sub-protocol each maps to.
 DATABASE_SCHEMES = {"postgresql": "postgresql", "mysql": "mysql", "sqlite": "sqlite"}
 
@@ -57,17 +62,15 @@ class StoreAddress:
     table_prefix: str = ""
 
 
-def parse_store_uri(uri: str, table_prefix: str = "") -> StoreAddress:
+def parse_store_uri(uri: str, table_prefix: str = "",
+                    file_schemes: Sequence[str] = FILE_SCHEMES) -> StoreAddress:
     """Classify a store address; raise :class:`UnsupportedStoreError` for any other scheme."""
     if not isinstance(uri, str) or not uri.strip():
         raise UnsupportedStoreError("a store address must be a non-empty string")
     if uri.startswith("jdbc:"):
         return StoreAddress("jdbc", uri, table_prefix)
     scheme = urlparse(uri).scheme.lower()
-    # A Windows drive letter parses as a one-letter scheme; treat it as a bare path.
-    if len(scheme) == 1:
-        scheme = ""
-    if scheme in FILE_SCHEMES:
+    if scheme in file_schemes:
         return StoreAddress("parquet", uri.rstrip("/") or uri, table_prefix)
     if scheme in DATABASE_SCHEMES or scheme.split("+")[0] in DATABASE_SCHEMES:
         base = scheme.split("+")[0]
@@ -79,6 +82,23 @@ def parse_store_uri(uri: str, table_prefix: str = "") -> StoreAddress:
     raise UnsupportedStoreError(f"unsupported store address scheme: {scheme!r}")
 
 
+def split_login(uri: str) -> tuple[str, dict[str, str]]:
+    """A database address without its ``user:password@``, and that as properties."""
+    found = re.fullmatch(r"((?:jdbc:)?[a-z+]+://)([^/@:]*)(?::([^/@]*))?@(.*)", uri or "", re.I)
+    if not found:
+        return uri, {}
+    start, user, password, rest = found.groups()
+    login = {"user": unquote(user), "password": unquote(password or "")}
+    return start + rest, {k: v for k, v in login.items() if v}
+
+
+def run_id_ranges(digits: str = RUN_ID_DIGITS) -> list[str]:
+    """Conditions that part a table by run id. Ids outside the usual digits fall into the
+    first or the last one, and every row into exactly one."""
+    inner = [f"run_id >= '{a}' AND run_id < '{b}'" for a, b in zip(digits[1:-1], digits[2:])]
+    return [f"run_id < '{digits[1]}' OR run_id IS NULL", *inner, f"run_id >= '{digits[-1]}'"]
+
+
 @dataclass(frozen=True)
 class Store:
     """The six tables of one store as DataFrames, under their declared schemas."""
@@ -97,6 +117,10 @@ class Store:
     def table(self, logical: str) -> DataFrame:
         return getattr(self, logical)
 
+    def with_table(self, logical: str, rows: DataFrame) -> Store:
+        """The same store with other rows for one table."""
+        return replace(self, **{logical: rows})
+
     def physical_name(self, logical: str) -> str:
         return self.table_names[logical]
 
@@ -152,7 +176,9 @@ def _read_table(spark: SparkSession, address: StoreAddress, logical: str, physic
             raise
         return _conform(df, logical, where)
     try:
-        df = spark.read.jdbc(address.location, physical, properties=dict(jdbc_properties))
+        parts = None if logical == "experiments" else run_id_ranges()
+        df = spark.read.jdbc(address.location, physical, predicates=parts,
+                             properties=dict(jdbc_properties))
     except Exception as err:  # each JDBC driver words a missing table differently
         if missing_as_empty and _MISSING_TABLE.search(str(err)):
             return spark.createDataFrame([], schema)
@@ -162,9 +188,19 @@ def _read_table(spark: SparkSession, address: StoreAddress, logical: str, physic
 
 def read_store(spark: SparkSession, uri: str | StoreAddress, table_prefix: str = "", *,
                missing_as_empty: bool = False, jdbc_properties: dict[str, str] | None = None,
-               table_names: dict[str, str] | None = None) -> Store:
-    """Open a store. With ``missing_as_empty`` absent tables read as empty (a fresh target)."""
-    address = uri if isinstance(uri, StoreAddress) else parse_store_uri(uri, table_prefix)
+               table_names: dict[str, str] | None = None,
+               file_schemes: Sequence[str] = FILE_SCHEMES) -> Store:
+    """Open a store. With ``missing_as_empty`` absent tables read as empty (a fresh target).
+
+    Folders on a cluster's file system need its scheme in ``file_schemes``. A login inside a
+    database address is passed on as connection properties.
+    """
+    if isinstance(uri, StoreAddress):
+        address = uri
+    else:
+        uri, login = split_login(uri)
+        jdbc_properties = {**login, **(jdbc_properties or {})}
+        address = parse_store_uri(uri, table_prefix, file_schemes)
     names = dict(table_names) if table_names else {
         k: address.table_prefix + v for k, v in DEFAULT_TABLE_NAMES.items()}
     props = dict(jdbc_properties or {})

@@ -1,123 +1,61 @@
 """Runs arriving as a stream: per-experiment outcome counts, and incremental migration.
 
-The runs table is streamed; the other tables are read as they stand. Everything that
-depends only on them (the classified experiments and the set of runs with a bad param or
-metric) is computed once when the query starts and saved next to its checkpoint, so each
-micro-batch joins against small saved relations instead of re-aggregating the metric log.
+Only the runs table is streamed. Each micro-batch reads the other tables anew and takes
+what belongs to its runs, so a run is judged and copied with the tags, params, metrics and
+files that are there when it arrives. Write a run's children before the run itself.
+
+What a stream has done is kept by the id in its checkpoint: a restart goes on where it
+stopped, and a new checkpoint starts a count or a migration of its own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from runshift.functions.ids import run_id_for
-from runshift.operators.mapping import classify_experiments, create_experiments, experiment_map
-from runshift.operators.metrics import latest_metrics
-from runshift.operators.outcomes import bad_runs, run_outcomes, unreadable_file_runs
 from runshift.operators.selection import select_all
-from runshift.operators.transform import (
-    copy_artifacts, copy_metrics, copy_params, copy_tags, create_runs,
-)
 from runshift.options import MigrationOptions
-from runshift.plans.migrate import append_missing
+from runshift.plans.migrate import WRITE_ORDER, append_missing, plan_migration, stage_plan
 from runshift.sources.store import Store, append_table
 
+COUNTS = ("total_runs", "successful_runs", "failed_runs")
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the stream of this checkpoint; it outlives restarts."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
 
-@dataclass(frozen=True)
-class StaticSide:
-    """Saved relations the run stream is joined with."""
-
-    classified: DataFrame
-    bad: DataFrame
-    bad_files: DataFrame | None
-    latest: DataFrame
-
-    @property
-    def experiment_map(self) -> DataFrame:
-        return experiment_map(self.classified)
-
-
-def save_static_side(spark: SparkSession, source: Store, target: Store,
-                     options: MigrationOptions, folder: str,
-                     keep_latest: bool = False) -> StaticSide:
-    """Compute and save the experiment classification, the runs with bad records, the runs
-    with unreadable files and (optionally) the latest metrics under ``folder``; return them
-    read back."""
-    classified = classify_experiments(select_all(source.experiments), target.experiments,
-                                      options.migration_id, options.artifact_root)
-    latest = latest_metrics(source.metrics)
-    files = None if options.only_runs else source.artifacts
-    bad = bad_runs(source.params, latest, files if options.artifacts_fail_runs else None)
-    classified.write.mode("overwrite").parquet(f"{folder}/classified")
-    bad.write.mode("overwrite").parquet(f"{folder}/bad_runs")
-    bad_files = None
-    if files is not None and not options.artifacts_fail_runs:
-        unreadable_file_runs(files).write.mode("overwrite").parquet(f"{folder}/bad_files")
-        bad_files = spark.read.parquet(f"{folder}/bad_files")
-    if keep_latest:
-        latest.write.mode("overwrite").parquet(f"{folder}/latest_metrics")
-        latest = spark.read.parquet(f"{folder}/latest_metrics")
-    return StaticSide(spark.read.parquet(f"{folder}/classified"),
-                      spark.read.parquet(f"{folder}/bad_runs"), bad_files, latest)
-
-
-def run_batch_outcomes(run_stream: DataFrame, static: StaticSide,
-                       options: MigrationOptions) -> DataFrame:
-    """Outcomes of the runs in a stream or a micro-batch, against the saved static side."""
-    m = static.experiment_map.select(
-        "experiment_name", "source_experiment_id", "target_experiment_id",
-        "target_artifact_location")
-    plan = run_stream.join(m, run_stream["experiment_id"] == m["source_experiment_id"],
-                           "inner").select(
-        F.col("run_id").alias("source_run_id"),
-        run_id_for(options.migration_id, F.col("run_id")).alias("target_run_id"),
-        "experiment_name", "source_experiment_id", "target_experiment_id",
-        "target_artifact_location", "status", "start_time", "end_time",
-        F.col("lifecycle_stage").alias("source_lifecycle_stage"))
-    return run_outcomes(plan, static.bad, options, static.bad_files)
-
-
-def outcome_count_updates(run_stream: DataFrame, static: StaticSide,
-                          options: MigrationOptions) -> DataFrame:
-    """Streaming counts per experiment: total, successful and failed runs so far."""
-    failed = F.col("failed_stage").isNotNull()
-    return (run_batch_outcomes(run_stream, static, options)
-            .groupBy("source_experiment_id", "experiment_name", "target_experiment_id")
-            .agg(F.count(F.lit(1)).alias("total_runs"), F.count_if(~failed).alias("successful_runs"),
-                 F.count_if(failed).alias("failed_runs")))
-
-
-def start_outcome_counts(run_stream: DataFrame, static: StaticSide, options: MigrationOptions,
-                         checkpoint: str, output: str,
+
+def start_outcome_counts(run_stream: DataFrame, source: Store, target: Store,
+                         options: MigrationOptions, checkpoint: str, output: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the counting query; each micro-batch writes its changed experiments."""
+    """Count the outcomes of arriving runs. Each micro-batch saves the counts of its own runs,
+    under its number, so a replayed one replaces what it wrote."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/batch_id={batch_id}")
+        now = source.reread().with_table("runs", batch)
+        plan = plan_migration(now, target.reread_table("experiments"),
+                              select_all(now.experiments), options, only_selected_children=True)
+        plan.summary(with_failed_ids=False).where("total_runs > 0").write.mode(
+            "overwrite").parquet(f"{output.rstrip('/')}/{stream_id(source.spark, checkpoint)}"
+                                 f"/batch_id={batch_id}")
+
+    return _start(run_stream, checkpoint, write_batch, available_now)
+
 
-    writer = (outcome_count_updates(run_stream, static, options).writeStream
-              .outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def read_outcome_counts(spark: SparkSession, checkpoint: str, output: str) -> DataFrame:
+    """Current counts per experiment of the stream with this checkpoint."""
+    rows = spark.read.parquet(f"{output.rstrip('/')}/{stream_id(spark, checkpoint)}")
+    return rows.groupBy("experiment_name", "source_experiment_id", "target_experiment_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
 
 
-def read_outcome_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts per experiment: each experiment's row from its latest micro-batch."""
-    rows = spark.read.parquet(output)
-    cols = ["experiment_name", "target_experiment_id", "total_runs", "successful_runs",
-            "failed_runs"]
-    latest = rows.groupBy("source_experiment_id").agg(
-        F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
-    return latest.select("_r.experiment_name", "source_experiment_id",
-                         "_r.target_experiment_id",
-                         *[F.col(f"_r.{c}").cast("bigint").alias(c)
-                           for c in ("total_runs", "successful_runs", "failed_runs")])
+def _start(run_stream: DataFrame, checkpoint: str, write_batch,
+           available_now: bool) -> StreamingQuery:
+    writer = run_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        write_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -133,53 +71,43 @@ def start_incremental_migration(run_stream: DataFrame, source: Store, target: St
                                 available_now: bool = True) -> StreamingQuery:
     """Migrate runs as they arrive; a restart resumes from ``checkpoint``.
 
-    At start the created experiments are appended (only those missing). Each micro-batch
-    then computes its runs' outcomes, saves them under ``staging``, and appends the
-    successful runs' tags, params, metrics and artifacts before their run rows. A
-    micro-batch counts as started once its outcomes are saved and as done after a marker
-    written after its last append: a batch replayed after a crash (started, not done)
-    appends only missing keys, and a done batch is skipped, so no run or child row is
-    ever written twice.
+    A micro-batch is a migration of its runs: it stages its plan, appends children before
+    run rows, and leaves a marker after its last append. A batch that is marked is skipped.
+    One whose plan is staged but not marked was stopped half-way, and under a new checkpoint
+    any run may have been copied before; such batches append only keys that are missing, so
+    no run or child row is ever written twice.
     """
     spark = source.spark
-    static = save_static_side(spark, source, target, options, f"{staging}/static",
-                              keep_latest=True)
-    append_missing(target, "experiments", create_experiments(static.experiment_map))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        done = f"{staging}/batches/done/batch_id={batch_id}"
+        where = f"{staging.rstrip('/')}/batches/{stream_id(spark, checkpoint)}"
+        done = f"{where}/done/batch_id={batch_id}"
         if _exists(spark, done):
             return
-        # The batch's saved outcomes mark it as started: they become readable only once
-        # their write has committed, before the first append.
-        outcomes_path = f"{staging}/batches/outcomes/batch_id={batch_id}"
-        replay = _exists(spark, outcomes_path)
-        if not replay:
-            run_batch_outcomes(batch, static, options).write.mode("overwrite").parquet(
-                outcomes_path)
-        outcomes = spark.read.parquet(outcomes_path)
-        rows = {
-            "tags": copy_tags(source.tags, outcomes, options.drop_tags),
-            "params": copy_params(source.params, outcomes),
-            "metrics": copy_metrics(static.latest, outcomes, options),
-        }
-        if not options.only_runs:
-            rows["artifacts"] = copy_artifacts(source.artifacts, outcomes, options.migration_id)
-        rows["runs"] = create_runs(outcomes, options)
-        for logical, df in rows.items():
-            if replay:
-                append_missing(target, logical, df)
-            else:
-                append_table(target, logical, df)
+        first_of_all = not _exists(spark, f"{staging}/streams")
+        if batch_id == 0:
+            spark.createDataFrame([(where,)], "folder string").write.mode("append").parquet(
+                f"{staging}/streams")
+        alone = first_of_all or spark.read.parquet(f"{staging}/streams").distinct().count() == 1
+        plan_folder = f"{where}/plans/batch_id={batch_id}"
+        fresh = alone and not _exists(spark, f"{plan_folder}/_manifest")
+        now = source.reread().with_table("runs", batch)
+        plan = stage_plan(spark, now, target.reread_table("experiments"), options, plan_folder,
+                          all_experiments=True, only_selected_children=True)
+        rows = plan.target_rows(now)
+        for logical in WRITE_ORDER:
+            if logical in rows and fresh and logical != "experiments":
+                append_table(target, logical, rows[logical])
+            elif logical in rows:
+                append_missing(target, logical, rows[logical])
+        plan.outcomes.write.mode("overwrite").parquet(f"{where}/outcomes/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode(
             "overwrite").parquet(done)
 
-    writer = (run_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(run_stream, checkpoint, write_batch, available_now)
 
 
-def migrated_outcomes(spark: SparkSession, staging: str) -> DataFrame:
-    """Outcomes of every micro-batch an incremental migration has processed."""
-    return spark.read.parquet(f"{staging}/batches/outcomes").drop("batch_id")
+def migrated_outcomes(spark: SparkSession, checkpoint: str, staging: str) -> DataFrame:
+    """Outcomes of every micro-batch that the stream with this checkpoint has processed."""
+    where = f"{staging.rstrip('/')}/batches/{stream_id(spark, checkpoint)}"
+    return spark.read.parquet(f"{where}/outcomes").drop("batch_id")
