@@ -110,22 +110,27 @@ def copy_metrics(latest: DataFrame, outcomes: DataFrame, options: MigrationOptio
         F.lit(options.migrated_at).cast("bigint").alias("logged_at"))
 
 
+def without_files_of(artifacts: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """The artifact table without the files of these runs; file bytes stay where they are.
+
+    ``run_ids`` is saved and counted, and sent to every task while it is small. Beyond that
+    the files themselves are joined, by run and path, so that one run's files still spread.
+    """
+    run_ids = run_ids.checkpoint()
+    if run_ids.count() <= BROADCAST_RUNS:
+        return artifacts.join(F.broadcast(run_ids), "run_id", "left_anti")
+    keys = artifacts.select("run_id", "path").join(run_ids, "run_id")
+    return artifacts.join(keys, ["run_id", "path"], "left_anti").select(artifacts.columns)
+
+
 def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str) -> DataFrame:
     """Files of successful runs whose whole tree is readable, under their new ids.
 
-    File bytes stay where they are read. What is joined is the set of runs whose files are
-    left out, mostly a few failed ones: it is found on key columns, saved and counted, and
-    sent to every task while it is small. Beyond that the files themselves are joined, by
-    run and path, so that one run's files still spread over tasks. New ids are recomputed
-    from their hash instead of being joined in.
+    What is joined is the set of runs whose files are left out, mostly a few failed ones,
+    found on key columns. New ids are recomputed from their hash instead of being joined in.
     """
     copied = successful(outcomes).where(~F.col("artifacts_failed")).select(
         F.col("source_run_id").alias("run_id"))
-    keys = artifacts.select("run_id", "path")
-    left_out = keys.select("run_id").distinct().join(copied, "run_id", "left_anti").checkpoint()
-    if left_out.count() <= BROADCAST_RUNS:
-        kept = artifacts.join(F.broadcast(left_out), "run_id", "left_anti")
-    else:
-        kept = artifacts.join(keys.join(left_out, "run_id"), ["run_id", "path"], "left_anti")
-    return kept.select(run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path",
-                       "content")
+    left_out = artifacts.select("run_id").distinct().join(copied, "run_id", "left_anti")
+    return without_files_of(artifacts, left_out).select(
+        run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path", "content")

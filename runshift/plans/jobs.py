@@ -16,6 +16,7 @@ from runshift.operators import audit, mapping, metrics, reports, selection, tags
 from runshift.operators.lineage import run_lineage as _run_lineage
 from runshift.operators.outcomes import outcome_columns
 from runshift.options import MigrationOptions
+from runshift.plans import followup
 from runshift.plans.migrate import MigrationPlan, plan_migration
 from runshift.sources.store import CLUSTER_SCHEMES, Store, read_store, store_row_counts
 
@@ -77,6 +78,13 @@ def read_store_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return store_row_counts(*open_stores(spark, store_dir))
 
 
+def target_lookalike_runs(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Target runs that already name a run about to be migrated in one of their tags."""
+    _, target, plan = full_plan(spark, store_dir)
+    tags_there = spark.read.parquet(f"{store_dir}/{TARGET_PREFIX}run_tags.parquet")
+    return followup.lookalike_runs(plan, target.runs, tags_there)
+
+
 def store_key_check(spark: SparkSession, store_dir: str) -> DataFrame:
     source, target = open_stores(spark, store_dir)
     return audit.store_key_check({"source": source, "target": target})

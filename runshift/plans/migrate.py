@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -264,9 +264,14 @@ def append_missing(target: Store, logical: str, rows: DataFrame,
 
 
 def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
-                   staging_uri: str | None = None, **selector) -> MigrationReport:
+                   staging_uri: str | None = None,
+                   copy_files: Callable[[MigrationPlan], None] | None = None,
+                   **selector) -> MigrationReport:
     """Migrate between two opened stores (see the module docstring for the steps).
 
+    ``copy_files`` takes the place of the append to the artifact table, for stores whose
+    artifacts lie elsewhere.
+
     ``selector`` is one of :func:`select_experiments`. Jobs that share a migration id but
     differ in what they select or how are each done in full; what one has copied, another
     doesn't copy again.
@@ -279,7 +284,9 @@ def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
     plan = stage_plan(spark, source, target.experiments, options, staging, **selector)
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
-        if logical in rows:
+        if logical == "artifacts" and copy_files:
+            copy_files(plan)
+        elif logical in rows:
             heavy = logical == "artifacts"
             append_missing(target, logical, rows[logical], staging if heavy else None)
     return MigrationReport(plan, staging, plan.summary(), plan.failures, plan.totals(),
@@ -313,4 +320,4 @@ __all__ = [
     "migrate_experiments", "migrate_runs",
     "migrate_stores", "plan_migration",
     "preview", "stage_plan",
-]
+]
\ No newline at end of file

@@ -38,7 +38,7 @@ def md5(text: str) -> str:
     return hashlib.md5(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("uri", ["http://tracking:5000", "https://x", "ftp://x/y", "s3x://b"])
+@pytest.mark.parametrize("uri", ["http://tracking:5000", "https://x", "ftp://x/y", "s3x://b", "hdfs://n/x", "c:/x"])
 def test_rejects_unsupported_addresses(uri):
     with pytest.raises(UnsupportedStoreError):
         parse_store_uri(uri)
