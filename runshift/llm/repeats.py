@@ -6,7 +6,7 @@ times its size, so most are settled beforehand, without losing any:
 
 1. Anchors. Each string of ``length`` bytes has an anchor: among the shorter grams inside
    it, the one of smallest hash. Equal strings have equal anchors. Neighbouring strings
-   mostly share theirs, so there is one anchor for about a hundred bytes of text. A string
+   mostly share theirs, so there is one anchor for about fifty bytes of text. A string
    whose anchor occurs once is unique.
 2. Stretches. All strings of one anchor cover one stretch of text. Where the whole stretch
    occurs again, so do all its strings.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from runshift.llm.staging import checkpointed
 
 PIECE = 1 << 20
-GRAM_SHARE = 0.625
+GRAM_SHARE = 0.75
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 SETTLED, PARTNER, OPEN = 0, 1, 2  # what is known of a stretch; a partner is settled itself
@@ -159,14 +159,14 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         count = (last - first + 1)[use]
         place = np.repeat(first[use] - np.cumsum(count) + count, count) + np.arange(count.sum())
         owner = np.repeat(owner[use], count)
-        lead = np.zeros(len(place), np.uint64)
-        for byte in range(8):
-            lead = (lead << np.uint64(8)) | data[place + byte]
+        lead = np.zeros(len(place), np.uint32)
+        for byte in range(4):
+            lead = (lead << np.uint32(8)) | data[place + byte]
         keys = np.array([row[0].as_py() for row, _ in held], np.int64)
         base = np.array([b for _, b in held]) - begins
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (
-                lead.view(np.int64), Hashes(data).of(place, place + length).view(np.int64),
+                lead.view(np.int32), Hashes(data).of(place, place + length).view(np.int64),
                 keys[owner], place + base[owner], np.repeat(state[use] == OPEN, count))],
             names=["lead", "mark", "key", "place", "open"])
 
@@ -265,9 +265,9 @@ def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
     order = ["lead", "mark", "key", "place"]
     buckets = (touched.mapInArrow(
         lambda it: _open_suffixes(it, length),
-        "lead bigint, mark bigint, key bigint, place bigint, open boolean")
+        "lead int, mark bigint, key bigint, place bigint, open boolean")
         .repartitionByRange(*order).sortWithinPartitions("lead", "mark"))
-    compared = buckets.mapInArrow(_neighbours, "lead bigint, mark bigint, key bigint, "
+    compared = buckets.mapInArrow(_neighbours, "lead int, mark bigint, key bigint, "
                                   "place bigint, open boolean, equal boolean, edge boolean")
     edges = (compared.where("edge").groupBy("lead", "mark")
              .agg(F.collect_set(F.struct("key", "place", "open")).alias("s"))
