@@ -110,17 +110,18 @@ def copy_metrics(latest: DataFrame, outcomes: DataFrame, options: MigrationOptio
         F.lit(options.migrated_at).cast("bigint").alias("logged_at"))
 
 
-def without_files_of(artifacts: DataFrame, run_ids: DataFrame) -> DataFrame:
-    """The artifact table without the files of these runs; file bytes stay where they are.
+def files_by_run(artifacts: DataFrame, run_ids: DataFrame, how: str) -> DataFrame:
+    """The files of these runs (``how='left_semi'``) or all others (``'left_anti'``); file
+    bytes stay where they are.
 
     ``run_ids`` is saved and counted, and sent to every task while it is small. Beyond that
     the files themselves are joined, by run and path, so that one run's files still spread.
     """
     run_ids = run_ids.checkpoint()
     if run_ids.count() <= BROADCAST_RUNS:
-        return artifacts.join(F.broadcast(run_ids), "run_id", "left_anti")
+        return artifacts.join(F.broadcast(run_ids), "run_id", how)
     keys = artifacts.select("run_id", "path").join(run_ids, "run_id")
-    return artifacts.join(keys, ["run_id", "path"], "left_anti").select(artifacts.columns)
+    return artifacts.join(keys, ["run_id", "path"], how).select(artifacts.columns)
 
 
 def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str) -> DataFrame:
@@ -132,5 +133,5 @@ def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str)
     copied = successful(outcomes).where(~F.col("artifacts_failed")).select(
         F.col("source_run_id").alias("run_id"))
     left_out = artifacts.select("run_id").distinct().join(copied, "run_id", "left_anti")
-    return without_files_of(artifacts, left_out).select(
+    return files_by_run(artifacts, left_out, "left_anti").select(
         run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path", "content")

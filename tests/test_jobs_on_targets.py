@@ -13,8 +13,9 @@ from runshift.operators.selection import ExperimentNotFound
 from runshift.options import MigrationOptions
 from runshift.plans import followup, verify
 from runshift.plans.migrate import StagingConflict, migrate_stores, plan_migration
+from runshift.plans.refresh import refresh_migration
 from runshift.plans.trees import migrate_artifact_trees
-from runshift.sources.store import parse_store_uri, run_id_ranges, split_login
+from runshift.sources.store import parse_store_uri, read_store, run_id_ranges, split_login
 from tests.stores import R1, R2, R3, R4, open_tiny, tiny_source, tiny_target, write_store
 
 NOTEBOOK = MigrationOptions.notebook("m1", 1_800_000_000_000, "file:/target")
@@ -154,6 +155,38 @@ def test_preview_links_and_undo(stores, spark, work):
     assert {t: sorted(map(str, left.table(t).collect())) for t in TABLES} == start
 
 
+def test_refresh_ends_like_a_full_migration(stores, spark, work):
+    source, target = stores
+    early = source.with_table("runs", source.runs.where(F.col("run_id") == R1)) \
+        .with_table("metrics", source.metrics.where("step < 2")) \
+        .with_table("tags", source.tags.withColumn("value", F.lit("old"))) \
+        .with_table("artifacts", source.artifacts.withColumn("content", F.lit("x").cast("binary")))
+    first = migrate_stores(early, target, NOTEBOOK, all_experiments=True).target
+    later = NOTEBOOK.with_changes(migrated_at=NOTEBOOK.migrated_at + 1)
+    now = refresh_migration(source, first, later, all_experiments=True)
+    assert {(r.source_run_id, r.change, r.metrics_changed) for r in now.changes.collect()} == {
+        (R1, "updated", 1), (GOOD, "added", 0)}
+    left = first
+    for table, rows in now.tables.items():
+        left = left.with_table(table, rows)
+
+    tiny_target(spark, f"{work}/whole")
+    whole = read_store(spark, f"{work}/whole", "target_", missing_as_empty=True)
+    full = migrate_stores(source, whole, later, all_experiments=True).target
+    for table in TABLES:
+        assert sorted(map(str, left.table(table).collect())) == sorted(
+            map(str, full.table(table).collect())), table
+    again = refresh_migration(source, left, later, all_experiments=True)
+    assert {r.change for r in again.changes.collect()} == {"unchanged"}
+
+    # R1 can't be copied any more: its copy stays.
+    broken = source.with_table("params", source.params.withColumn(
+        "value", F.when(F.col("run_id") != R1, F.col("value"))))
+    kept = refresh_migration(broken, left, later, all_experiments=True)
+    assert [r.source_run_id for r in kept.changes.collect()] == [GOOD]
+    assert kept.tables["runs"].where(F.col("run_id") == new_id(R1)).count() == 1
+
+
 def test_lookalikes_are_whole_words(stores, spark):
     source, target = stores
     plan = plan_migration(source, target.experiments, source.experiments, NOTEBOOK)
