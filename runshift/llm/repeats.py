@@ -252,11 +252,15 @@ def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
     repeated = checkpointed(anchors.groupBy("gram").count().where("count > 1").select("gram"))
     rows = checkpointed(anchors.join(repeated, "gram"))
     # Of equal stretches among different ones, a single one takes part in the comparison.
-    mixed = rows.groupBy("gram").agg((F.min("around") != F.max("around")).alias("mixed"))
-    classes = (rows.join(mixed.where("mixed"), "gram").groupBy("gram", "around")
-               .agg(F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("least")))
+    # Equal stretches are counted before anything is grouped by anchor alone, so that a very
+    # common anchor is never gathered in one task.
+    place = F.xxhash64("key", "first")
+    equal = rows.groupBy("gram", "around").agg(F.count("*").alias("copies"),
+                                               F.min(place).alias("least"))
+    mixed = equal.groupBy("gram").count().where("count > 1").select("gram")
+    classes = equal.join(mixed, "gram", "left_semi")
     state = (F.when(F.col("copies").isNull(), SETTLED).when(F.col("copies") == 1, OPEN)
-             .when(F.col("least") == F.struct("key", "first"), PARTNER).otherwise(SETTLED))
+             .when(F.col("least") == place, PARTNER).otherwise(SETTLED))
     known = rows.join(classes, ["gram", "around"], "left").select(
         "key", F.struct("first", "last", state.alias("state")).alias("stretch"))
     listed = known.groupBy("key").agg(F.collect_list("stretch").alias("stretches"))
