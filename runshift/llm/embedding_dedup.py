@@ -1,15 +1,15 @@
-"""Near-duplicate embeddings by product quantisation.
+"""Near-duplicate embeddings by product quantisation, complete for its cosine threshold.
 
 Unit vectors are kept in inverted lists around coarse centroids, as codes of their residual
 in small subspaces. A vector is compared with a list's codes by table lookups; whatever
 could still be close enough is checked by its exact cosine in double precision.
 
-On the unit sphere the cosine threshold is a distance r. A code survives the lookups if its
-distance is at most r plus the code's own error, so no close vector of a probed list is lost.
-A vector probes its own list and every list whose cell is near: two vectors r apart differ
-by about r / sqrt(dimensions) across the plane between two cells, and cells within SPREAD
-times that are probed. Only pairs at the very threshold can be missed, and few of them. The
-index is fitted on a bounded sample; all vectors are in it.
+Nothing within the threshold is missed. On the unit sphere the threshold is a distance r. A
+code survives the lookups if its distance is at most r plus the code's own error, so no close
+vector of a probed list is lost. Two close vectors of different cells lie on both sides of the
+plane between the two centroids, so one of them is within r / 2 of it. A vector therefore
+probes its own list and every list whose plane is within r / 2. A pair that only one of the
+two finds counts for both. The index is fitted on a bounded sample; that only affects speed.
 """
 
 from __future__ import annotations
@@ -30,11 +30,10 @@ SAMPLE_ROWS = 16_384
 SUBSPACE = 4
 CODEWORDS = 256
 CHUNK = 8_192
-SPREAD = 2.5
 _QUERIES_AT_ONCE = 512
 _SLACK = 1e-6
 ROUTED = ("list int, members int, queries int, at_home boolean, node bigint, copies bigint, "
-          "vector binary, codes binary, error double")
+          "own int, probes binary, vector binary, codes binary, error double")
 
 
 def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -100,12 +99,11 @@ class Index:
         return total
 
     def probes(self, rows: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists are likely to hold a vector at the radius of each row, or nearer."""
-        across = radius * min(1.0, SPREAD / math.sqrt(rows.shape[1]))
+        """Which lists each row probes: its own, and those beyond a plane within radius / 2."""
         squared = _squared(rows, self.centres)
         ahead = squared - squared[np.arange(len(rows)), own][:, None]
         apart = np.sqrt(np.maximum(_squared(self.centres, self.centres), 0))[own]
-        return ahead <= 2 * across * apart + _SLACK
+        return ahead <= radius * apart + _SLACK
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -117,6 +115,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _binary(rows: np.ndarray, i: np.ndarray, used: np.ndarray | None = None) -> pa.Array:
+    """The bytes of rows ``i``; empty where they are not used."""
+    data = pa.array([row.tobytes() for row in rows] + [b""], pa.binary())
+    return data.take(pa.array(i if used is None else np.where(used, i, len(rows))))
+
+
 def _route(batches: Iterator[pa.RecordBatch], index: Index,
            radius: float) -> Iterator[pa.RecordBatch]:
     """Each vector once for every list it probes and every block of that list it meets.
@@ -132,8 +136,10 @@ def _route(batches: Iterator[pa.RecordBatch], index: Index,
             rows = _unit(stored.astype(float))
             own = _nearest(rows, index.centres)
             codes, error = index.encode(rows - index.centres[own])
+            probes = index.probes(rows, own, radius)
+            packed = np.packbits(probes, axis=1)
             out = []
-            for i, lists in enumerate(index.probes(rows, own, radius)):
+            for i, lists in enumerate(probes):
                 for where in np.flatnonzero(lists):
                     chunks = int(index.chunks[where])
                     mine = int(node[i]) % chunks
@@ -147,8 +153,8 @@ def _route(batches: Iterator[pa.RecordBatch], index: Index,
                 pa.array(where, pa.int32()), pa.array(members, pa.int32()),
                 pa.array(queries, pa.int32()), pa.array(home.astype(bool)),
                 pa.array(node[i]), pa.array(copies[i]),
-                pa.array([stored[j].tobytes() for j in i], pa.binary()),
-                pa.array([codes[j].tobytes() for j in i], pa.binary()), pa.array(error[i])],
+                pa.array(own[i], pa.int32()), _binary(packed, i, home), _binary(stored, i),
+                _binary(codes, i, home), pa.array(error[i])],
                 names=[c.split()[0] for c in ROUTED.split(", ")])
 
 
@@ -158,15 +164,20 @@ def _compare(block: pa.Table, index: Index, threshold: float, radius: float) ->
     node, copies, error = (block[c].to_numpy() for c in ("node", "copies", "error"))
     stored = np.frombuffer(b"".join(block["vector"].to_pylist()), index.kind)
     rows = _unit(stored.reshape(len(node), -1).astype(float))
-    codes = np.frombuffer(b"".join(block["codes"].to_pylist()), np.uint8).reshape(len(node), -1)
     m, q = np.flatnonzero(home), np.flatnonzero(~home)
+    if not len(m) or not len(q):
+        return _links([])
+    codes, probes = (np.frombuffer(b"".join(block[c].to_pylist()), np.uint8).reshape(len(m), -1)
+                     for c in ("codes", "probes"))
+    own = block["own"].to_numpy()
+    probes = np.unpackbits(probes, axis=1).astype(bool)
     centre = index.centres[block["list"][0].as_py()]
     reach = ((radius + error[m]) ** 2 + _SLACK).astype(np.float32)
     found: list[tuple[int, int, int]] = []  # node, links, a linked node
     root = np.arange(len(m))
-    for start in range(0, len(q) if len(m) else 0, _QUERIES_AT_ONCE):
+    for start in range(0, len(q), _QUERIES_AT_ONCE):
         some = q[start:start + _QUERIES_AT_ONCE]
-        near = index.distances(rows[some] - centre, codes[m]) <= reach
+        near = index.distances(rows[some] - centre, codes) <= reach
         near &= node[some][:, None] != node[m]
         left, right = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
         linked = near[np.ix_(left, right)]
@@ -178,6 +189,15 @@ def _compare(block: pa.Table, index: Index, threshold: float, radius: float) ->
             if len(groups) > 1:
                 found += [(node[m[g]], 0, node[m[groups[0]]]) for g in groups[1:]]
                 root[np.isin(root, groups)] = groups[0]
+        # Members that do not probe the query's list would never count the pair themselves.
+        linked &= ~probes[np.ix_(right, own[some[left]])].T
+        for j in np.flatnonzero(linked.any(0)):
+            finders = some[left[linked[:, j]]]
+            found.append((node[m[right[j]]], copies[finders].sum(), node[finders[0]]))
+    return _links(found)
+
+
+def _links(found: list[tuple[int, int, int]]) -> pa.Table:
     columns = list(zip(*found)) or [[], [], []]
     return pa.table({name: pa.array(np.array(c, np.int64))
                      for name, c in zip(("node", "links", "other"), columns)})

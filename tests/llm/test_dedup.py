@@ -169,6 +169,21 @@ def test_near_duplicate_embeddings(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_links_across_cells_of_a_flat_group_are_complete(spark):
+    """Vectors that vary in few of their directions differ much across a cell's border."""
+    rng = np.random.default_rng(5)
+    flat = np.zeros((1500, 64))
+    flat[:, 0] = 1
+    flat[:, 1:5] = rng.normal(size=(1500, 4)) * 0.4
+    vectors = flat @ np.linalg.qr(rng.normal(size=(64, 64)))[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    found = embedding_dedup.near_duplicate_embeddings(table, 0.95).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == (linked.sum(1) - 1).tolist()
+
+
 def test_empty_tables(spark):
     empty = docs(spark).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
