@@ -15,6 +15,7 @@ END_OF_DOCUMENT = 1
 SHINGLE_WORDS = 3
 DIFFERING_BITS = 3
 PASSAGE_BYTES = 400
+PASSAGE_WORDS = 51
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,8 +116,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the passages that occur more than once; ``n_chars`` follows."""
-    cut = repeats.drop_repeated_passages(docs, PASSAGE_BYTES)
+    """``docs`` without the passages of over 50 words that occur more than once; ``n_chars``
+    follows."""
+    cut = repeats.drop_repeated_passages(docs, PASSAGE_WORDS, words=True)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -15,10 +15,15 @@ times its size, so most are settled beforehand, without losing any:
    leading bytes and then by a fingerprint of the whole string, and neighbours are compared,
    across the bounds of buckets too. One passage shared by very many texts may therefore
    spread over many buckets.
+
+Strings can be measured in words instead of bytes. A text is then a sequence of fingerprints
+of its words, and all of the above holds for words as it does for bytes. White space between
+words does not matter, and each Chinese or Japanese character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +38,7 @@ PIECE = 1 << 20
 GRAM_SHARE = 0.75
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
+_SPACE = re.compile(rb"\s")
 SETTLED, PARTNER, OPEN = 0, 1, 2  # what is known of a stretch; a partner is settled itself
 
 
@@ -49,12 +55,13 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Hashes:
-    """Fingerprints of any substring of some bytes, from running sums."""
+    """Fingerprints of any substring of some bytes or words, from running sums."""
 
     def __init__(self, data: np.ndarray):
         values, powers, self.inverse = _powers()
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * powers[:len(data)], out=self.sums[1:])
+        terms = values[data] if data.dtype == np.uint8 else data
+        np.cumsum(terms * powers[:len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         found = (self.sums[end] - self.sums[start]) * self.inverse[start]
@@ -71,6 +78,38 @@ class Hashes:
         return found ^ (found >> np.uint64(32))
 
 
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 texts laid end to end begin and end."""
+    if not len(data):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    parted = np.append(True, space[:-1])
+    parted[ends[ends < len(data)]] = True
+    single = (data >= 0xE3) & (data <= 0xE9)  # first of three bytes, U+3000 to U+9FFF
+    parted |= single
+    parted[3:] |= single[:-3]
+    first = parted & ~space
+    return np.flatnonzero(first), np.flatnonzero(~space & np.append((first | space)[1:], True)) + 1
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the words of texts laid end to end, and the ends of the texts."""
+    data, ends = _joined(texts)
+    start, end = word_bounds(data, ends)
+    return Hashes(data).of(start, end), np.searchsorted(start, ends)
+
+
+def _blocks(text: bytes) -> Iterator[bytes]:
+    """A long text in parts of about a PIECE that cut no word; only one longer than a PIECE
+    is cut itself."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + PIECE, at + 2 * PIECE)
+        end = space.start() if space else at + 2 * PIECE
+        yield text[at:end]
+        at = end
+
+
 def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each run of ``width`` keys."""
     span = 1
@@ -101,34 +140,42 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     return first, last, at, grams[at], around
 
 
-def _pieces(batches: Iterator[pa.RecordBatch],
-            length: int) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
-    """Texts laid end to end, about a PIECE at a time: rows and base offsets, bytes, ends.
-    Longer texts are cut at fixed places, overlapping so that no string is lost."""
+def _pieces(batches: Iterator[pa.RecordBatch], length: int,
+            words: bool) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
+    """Texts laid end to end, about a PIECE at a time: rows and base offsets, bytes or words,
+    ends. Longer texts are cut at fixed places, overlapping so that no string is lost."""
+    joined = _words if words else _joined
     held: list[tuple] = []
     data: list[bytes] = []
     size = 0
     for batch in batches:
         for row in zip(*batch.columns, strict=True):
             text = row[1].as_py()
+            if words and len(text) > PIECE:
+                whole = np.concatenate([_words([block])[0] for block in _blocks(text)])
+                for base in range(0, max(len(whole) - length + 1, 1), PIECE):
+                    part = whole[base:base + PIECE + length - 1]
+                    yield [(row, base)], part, np.array([len(part)])
+                continue
             for base in range(0, max(len(text) - length + 1, 1), PIECE):
                 part = text[base:base + PIECE + length - 1] if len(text) > PIECE else text
                 held.append((row, base))
                 data.append(part)
                 size += len(part)
                 if size >= PIECE:
-                    yield held, *_joined(data)
+                    yield held, *joined(data)
                     held, data, size = [], [], 0
     if held:
-        yield held, *_joined(data)
+        yield held, *joined(data)
 
 
 def _joined(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for held, data, ends in _pieces(batches, length):
+def _anchors(batches: Iterator[pa.RecordBatch], length: int,
+             words: bool) -> Iterator[pa.RecordBatch]:
+    for held, data, ends in _pieces(batches, length, words):
         first, last, _, grams, around = stretches(data, ends, length)
         owner = np.searchsorted(ends, first, "right")
         base = np.array([b for _, b in held]) - np.append(0, ends[:-1])
@@ -139,9 +186,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             names=["key", "first", "last", "gram", "around"])
 
 
-def _open_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _open_suffixes(batches: Iterator[pa.RecordBatch], length: int,
+                   words: bool) -> Iterator[pa.RecordBatch]:
     """The suffixes that only a comparison can settle, and their settled partners."""
-    for held, data, ends in _pieces(batches, length):
+    for held, data, ends in _pieces(batches, length, words):
         first, last, *_ = stretches(data, ends, length)
         begins = np.append(0, ends[:-1])
         owner = np.searchsorted(ends, first, "right")
@@ -159,9 +207,12 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         count = (last - first + 1)[use]
         place = np.repeat(first[use] - np.cumsum(count) + count, count) + np.arange(count.sum())
         owner = np.repeat(owner[use], count)
-        lead = np.zeros(len(place), np.uint32)
-        for byte in range(4):
-            lead = (lead << np.uint32(8)) | data[place + byte]
+        if words:
+            lead = (data[place] >> np.uint64(32)).astype(np.uint32)
+        else:
+            lead = np.zeros(len(place), np.uint32)
+            for byte in range(4):
+                lead = (lead << np.uint32(8)) | data[place + byte]
         keys = np.array([row[0].as_py() for row, _ in held], np.int64)
         base = np.array([b for _, b in held]) - begins
         yield pa.RecordBatch.from_arrays(
@@ -204,9 +255,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chosen(held, np.array([same_before]), np.array([True]))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int,
+def _word_starts(text: bytes) -> np.ndarray:
+    starts, at = [], 0
+    for block in _blocks(text):
+        starts.append(word_bounds(*_joined([block]))[0] + at)
+        at += len(block)
+    return np.concatenate(starts)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], length: int, words: bool,
          whole_characters: bool) -> Iterator[pa.RecordBatch]:
-    """Texts without the bytes that repeated strings cover."""
+    """Texts without the bytes that repeated strings cover. The white space after a word goes
+    with it."""
     for batch in batches:
         keys, texts, removed, spans = [], [], [], []
         for key, text, known, places in zip(*batch.columns, strict=True):
@@ -221,6 +281,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int,
             first, end = first[order], np.maximum.accumulate(last[order] + length)
             begins = np.append(True, first[1:] > end[:-1])
             start, stop = first[begins], end[np.append(begins[1:], True)]
+            if words:
+                word = np.append(_word_starts(text), len(text))
+                start, stop = word[start], word[stop]
             bounds = [0, *np.stack([start, stop], 1).ravel().tolist(), len(text)]
             keys.append(key.as_py())
             rest = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
@@ -239,15 +302,17 @@ def _key(id_column: str, text: Column) -> Column:
 
 
 def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
-                    text_column: str = "text", whole_characters: bool = False) -> DataFrame:
+                    text_column: str = "text", whole_characters: bool = False,
+                    words: bool = False) -> DataFrame:
     """``key``, ``rest`` (what remains, as bytes), ``n_removed`` and ``n_spans`` of every text
-    that loses bytes. With ``whole_characters``, parts of cut characters are left out."""
-    if length < 16:
-        raise ValueError("length must be at least 16 bytes")
+    that loses bytes. With ``whole_characters``, parts of cut characters are left out. With
+    ``words``, ``length`` counts words."""
+    if length < (4 if words else 16):
+        raise ValueError("length must be at least 16 bytes or 4 words")
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(_key(id_column, text).alias("key"), text.cast("binary").alias("text"))
     anchors = texts.mapInArrow(
-        lambda it: _anchors(it, length),
+        lambda it: _anchors(it, length, words),
         "key bigint, first bigint, last bigint, gram bigint, around bigint")
     repeated = checkpointed(anchors.groupBy("gram").count().where("count > 1").select("gram"))
     rows = checkpointed(anchors.join(repeated, "gram"))
@@ -268,7 +333,7 @@ def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
     touched = texts.join(listed, "key").dropDuplicates(["key"]).select("key", "text", "stretches")
     order = ["lead", "mark", "key", "place"]
     buckets = (touched.mapInArrow(
-        lambda it: _open_suffixes(it, length),
+        lambda it: _open_suffixes(it, length, words),
         "lead int, mark bigint, key bigint, place bigint, open boolean")
         .repartitionByRange(*order).sortWithinPartitions("lead", "mark"))
     compared = buckets.mapInArrow(_neighbours, "lead int, mark bigint, key bigint, "
@@ -279,7 +344,7 @@ def shortened_texts(docs: DataFrame, length: int, id_column: str = "doc_id",
     found = (compared.where("equal").select("key", "place", "open").unionByName(edges)
              .where("open").groupBy("key").agg(F.collect_set("place").alias("places")))
     return (touched.join(found, "key", "left").select("key", "text", "stretches", "places")
-            .mapInArrow(lambda it: _cut(it, length, whole_characters),
+            .mapInArrow(lambda it: _cut(it, length, words, whole_characters),
                         "key bigint, rest binary, n_removed bigint, n_spans bigint"))
 
 
@@ -305,12 +370,14 @@ def repeated_passages(docs: DataFrame, length: int, id_column: str = "doc_id",
 
 
 def drop_repeated_passages(docs: DataFrame, length: int, id_column: str = "doc_id",
-                           text_column: str = "text") -> DataFrame:
+                           text_column: str = "text", words: bool = False) -> DataFrame:
     """``docs`` with all repeated passages cut out of the text; other columns unchanged.
-    A character that a cut splits is left out whole."""
+    A passage has at least ``length`` bytes or, with ``words``, that many words. A character
+    that a cut splits is left out whole."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(_key(id_column, text).alias("key"), F.struct("*").alias("row"))
-    cut = shortened_texts(docs, length, id_column, text_column, True).select("key", "rest")
+    cut = shortened_texts(docs, length, id_column, text_column, True, words).select(
+        "key", "rest")
     own = F.coalesce(F.col("rest").cast("string"), F.col("row")[text_column])
     return rows.join(cut, "key", "left").select(
         *[own.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from runshift.llm import embedding_dedup, exact_dedup, repeats, simhash
+from runshift.llm import embedding_dedup, exact_dedup, jobs, repeats, simhash
 from runshift.llm.components import connected_components
 from tests.llm.rows import DOCS, docs, texts
 
@@ -137,6 +137,43 @@ def test_repeated_passages(spark, length):
     assert all("�" not in (r.text or "") for r in kept.collect())
 
 
+WORDS = re.compile(r"[\u3000-\u9fff]|[^\x20\x09-\x0D\u3000-\u9fff]+")
+
+
+def without_repeated_words(own: list[str], length: int) -> list[list[str]]:
+    split = [WORDS.findall(t) for t in own]
+    count = Counter(tuple(w[i:i + length]) for w in split for i in range(len(w) - length + 1))
+    found = []
+    for w in split:
+        gone = {j for i in range(len(w) - length + 1) if count[tuple(w[i:i + length])] > 1
+                for j in range(i, i + length)}
+        found.append([x for i, x in enumerate(w) if i not in gone])
+    return found
+
+
+def test_repeated_passages_in_words(spark):
+    rnd = random.Random(3)
+    base = [t for t in texts(3) if t and len(t) < 3000]
+    cut = [" ".join(rnd.choice(base).split()[rnd.randint(0, 9):][:rnd.randint(3, 30)])
+           + rnd.choice([" ", "\n "]) + rnd.choice(base)[:90] for _ in range(60)]
+    own = [*base, *cut, "", " ", "a b " * 40, "中文字" * 9, " a\tb  c d e f g", "a b c d e f g\n"]
+    long = [str(i) for i in range(200_000)]
+    own += [" ".join(long), " ".join(["x", *long[150_000:150_009], "y"])]
+    table = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string")
+    kept = repeats.drop_repeated_passages(table, 7, words=True).orderBy("doc_id").collect()
+    assert [WORDS.findall(r.text) for r in kept] == without_repeated_words(own, 7)
+
+
+def test_passages_of_51_short_words_are_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    own = [f"one {passage} two", f"three {passage} four", f"five {passage[:-4]} six"]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(own)],
+                                  "doc_id long, text string, n_chars long")
+    kept = jobs.cut_repeated_passages(spark, table, "").orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in kept] == [
+        ("one two", 7), ("three four", 10), (own[2], len(own[2]))]
+
+
 def test_a_text_longer_than_a_piece_loses_its_repeats(spark, monkeypatch):
     rnd = random.Random(9)
     long = "".join(rnd.choice("abcdefgh") for _ in range(repeats.PIECE + 5000))
