@@ -7,7 +7,9 @@ their main text with a single <article> or <main> element teach the weights that
 used for every page.
 
 Elements that are never main text, by name or by a word in their class or id, take no part:
-they earn no words and are left out of the region's text.
+they earn no words and are left out of the region's text. A class or id such as "has-sidebar"
+may also name the wrapper of a whole page: an element that holds an <article>, a <main> or most
+of the page's unlinked words is no aside by its class or id, only parts of it may be.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,9 +65,8 @@ _WITHIN = frozenset((*INLINE, WORD, LINKED_WORD))  # what a block of text consis
 Token = tuple[str, str, bool]  # kind, text (of words), lies in an aside
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDES:
-        return True
+def _named_aside(name: str, attributes: str) -> bool:
+    """Whether a word in the class or id marks an aside."""
     if not attributes or name in ("html", "body", *MARKERS):
         return False
     return any(not _ASIDE_WORDS.isdisjoint(_PARTS.findall("".join(m).lower()))
@@ -73,14 +75,16 @@ def _is_aside(name: str, attributes: str) -> bool:
 
 def tokens(page: str) -> list[Token]:
     """Words, in runs, and tags of a page, in order. Closing tags start with a slash."""
-    found: list[Token] = []
-    at = 0
-    aside, depth, begun, linked = "", 0, 0, False  # the open aside, if any
+    found: list[tuple[str, str]] = []
+    elements: list[tuple[int, str]] = []  # where each begins, and its attributes
+    ends: dict[int, int] = {}  # of those that are closed
+    unclosed: dict[str, list[int]] = {}
+    at, linked = 0, False
     while True:
         tag = _TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
         if text.strip():
-            found.append((LINKED_WORD if linked else WORD, text, bool(aside)))
+            found.append((LINKED_WORD if linked else WORD, text))
         if tag is None:
             break
         at = tag.end()
@@ -93,17 +97,40 @@ def tokens(page: str) -> list[Token]:
             continue
         if name == "a":
             linked = not closing
-        if aside:
-            if name == aside:
-                depth += -1 if closing else 1
-        elif not closing and name not in VOID and _is_aside(name, tag[3]):
-            aside, depth, begun = name, 1, len(found)
-        found.append(("/" * closing + name, "", bool(aside)))
-        if aside and not depth:
-            aside = ""
-    if aside:  # never closed: what follows it is judged like the rest
-        found[begun:] = [(kind, text, False) for kind, text, _ in found[begun:]]
-    return found
+        if closing:
+            if unclosed.get(name):
+                ends[unclosed[name].pop()] = len(found)
+        elif name not in VOID:
+            unclosed.setdefault(name, []).append(len(found))
+            elements.append((len(found), tag[3]))
+        found.append(("/" * closing + name, ""))
+    aside = _asides(found, elements, ends)
+    return [(kind, text, out) for (kind, text), out in zip(found, aside, strict=True)]
+
+
+def _asides(found: list[tuple[str, str]], elements: list[tuple[int, str]],
+            ends: dict[int, int]) -> list[bool]:
+    """Which tokens lie in an aside. What is never closed is judged like the rest."""
+    aside = [False] * len(found)
+    words: list[int] = []  # unlinked ones before each token
+    markers: list[int] = []
+    after = 0
+    for begin, attributes in elements:
+        if begin < after or begin not in ends:
+            continue
+        name, end = found[begin][0], ends[begin] + 1
+        if name not in ASIDES:
+            if not _named_aside(name, attributes):
+                continue
+            if not words:
+                words = list(accumulate((len(text.split()) if kind == WORD else 0
+                                         for kind, text in found), initial=0))
+                markers = list(accumulate((kind in MARKERS for kind, _ in found), initial=0))
+            if markers[end] > markers[begin] or 2 * (words[end] - words[begin]) > words[-1]:
+                continue
+        aside[begin:end] = [True] * (end - begin)
+        after = end
+    return aside
 
 
 def _kind(token: str) -> str:

@@ -151,6 +151,16 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "comments-open", "elementor-widget"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_a_wrapper_named_like_an_aside_keeps_its_text(wrapper, inner):
+    page = (f"<body><div class='{wrapper}'><{inner}><p>The whole story of this page is told in "
+            f"these plain words.</p></{inner}><div class='sidebar'><p>Read this too</p></div></div>"
+            "<div class='widget'><p>And buy that</p></div></body>")
+    assert main_text.main_text(page, main_text.weights({})) == (
+        "The whole story of this page is told in these plain words.")
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Documents made up for the test: shouted ones are of low quality, rude ones toxic."""
