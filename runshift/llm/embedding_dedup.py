@@ -10,6 +10,7 @@ vector of a probed list is lost. Two close vectors of different cells lie on bot
 plane between the two centroids, so one of them is within r / 2 of it. A vector therefore
 probes its own list and every list whose plane is within r / 2. A pair that only one of the
 two finds counts for both. The index is fitted on a bounded sample; that only affects speed.
+Vectors of each length have an index of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ CODEWORDS = 256
 CHUNK = 8_192
 _QUERIES_AT_ONCE = 512
 _SLACK = 1e-6
-ROUTED = ("list int, members int, queries int, at_home boolean, node bigint, copies bigint, "
-          "own int, probes binary, vector binary, codes binary, error double")
+ROUTED = ("size int, list int, members int, queries int, at_home boolean, node bigint, "
+          "copies bigint, own int, probes binary, vector binary, codes binary, error double")
 
 
 def k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -115,13 +117,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vectors, which rows have it and their matrix."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _matrix(column.take(pa.array(rows)))
+
+
 def _binary(rows: np.ndarray, i: np.ndarray, used: np.ndarray | None = None) -> pa.Array:
     """The bytes of rows ``i``; empty where they are not used."""
     data = pa.array([row.tobytes() for row in rows] + [b""], pa.binary())
     return data.take(pa.array(i if used is None else np.where(used, i, len(rows))))
 
 
-def _route(batches: Iterator[pa.RecordBatch], index: Index,
+def _route(batches: Iterator[pa.RecordBatch], indexes: dict[int, Index],
            radius: float) -> Iterator[pa.RecordBatch]:
     """Each vector once for every list it probes and every block of that list it meets.
 
@@ -131,35 +141,40 @@ def _route(batches: Iterator[pa.RecordBatch], index: Index,
     for whole in batches:
         for start in range(0, len(whole), 2048):
             batch = whole.slice(start, 2048)
-            node, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            stored = _matrix(batch.column(2))
-            rows = _unit(stored.astype(float))
-            own = _nearest(rows, index.centres)
-            codes, error = index.encode(rows - index.centres[own])
-            probes = index.probes(rows, own, radius)
-            packed = np.packbits(probes, axis=1)
-            out = []
-            for i, lists in enumerate(probes):
-                for where in np.flatnonzero(lists):
-                    chunks = int(index.chunks[where])
-                    mine = int(node[i]) % chunks
-                    at_home = where == own[i]
-                    blocks = {(m, mine, False) for m in range(chunks)}
-                    if at_home:
-                        blocks |= {(mine, q, True) for q in range(chunks)}
-                    out += [(where, m, q, home, i) for m, q, home in blocks]
-            where, members, queries, home, i = (np.array(c) for c in zip(*out))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(where, pa.int32()), pa.array(members, pa.int32()),
-                pa.array(queries, pa.int32()), pa.array(home.astype(bool)),
-                pa.array(node[i]), pa.array(copies[i]),
-                pa.array(own[i], pa.int32()), _binary(packed, i, home), _binary(stored, i),
-                _binary(codes, i, home), pa.array(error[i])],
-                names=[c.split()[0] for c in ROUTED.split(", ")])
-
-
-def _compare(block: pa.Table, index: Index, threshold: float, radius: float) -> pa.Table:
+            for places, stored in _by_length(batch.column(2)):
+                index = indexes[stored.shape[1]]
+                node, copies = (batch.column(i).to_numpy()[places] for i in (0, 1))
+                rows = _unit(stored.astype(float))
+                own = _nearest(rows, index.centres)
+                codes, error = index.encode(rows - index.centres[own])
+                probes = index.probes(rows, own, radius)
+                packed = np.packbits(probes, axis=1)
+                out = []
+                for i, lists in enumerate(probes):
+                    for where in np.flatnonzero(lists):
+                        chunks = int(index.chunks[where])
+                        mine = int(node[i]) % chunks
+                        at_home = where == own[i]
+                        blocks = {(m, mine, False) for m in range(chunks)}
+                        if at_home:
+                            blocks |= {(mine, q, True) for q in range(chunks)}
+                        out += [(where, m, q, home, i) for m, q, home in blocks]
+                where, members, queries, home, i = (np.array(c) for c in zip(*out))
+                size = np.full(len(i), stored.shape[1])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(size, pa.int32()), pa.array(where, pa.int32()),
+                    pa.array(members, pa.int32()), pa.array(queries, pa.int32()),
+                    pa.array(home.astype(bool)),
+                    pa.array(node[i]), pa.array(copies[i]),
+                    pa.array(own[i], pa.int32()), _binary(packed, i, home), _binary(stored, i),
+                    _binary(codes, i, home), pa.array(error[i])],
+                    names=[c.split()[0] for c in ROUTED.split(", ")])
+
+
+def _compare(block: pa.Table, indexes: dict[int, Index], threshold: float,
+             radius: float) -> pa.Table:
     """Links of a block's queries: how many each has, and enough of them to connect all."""
+    index = indexes[block["size"][0].as_py()]
     home = block["at_home"].to_numpy()
     node, copies, error = (block[c].to_numpy() for c in ("node", "copies", "error"))
     stored = np.frombuffer(b"".join(block["vector"].to_pylist()), index.kind)
@@ -207,11 +222,11 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float, id_column: s
                               vector_column: str = "embedding") -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors are linked if their cosine is at least ``threshold``. ``n_links`` counts the
-    other vectors linked directly, ``component_id`` is the smallest id reachable over links,
-    and that vector is kept. Vectors that are NULL, empty or zero, that hold NULL or
-    non-finite components, or that are not of the usual length, link with nothing. Copies
-    of one vector are compared once. An empty table gives no rows.
+    Two vectors of one length are linked if their cosine is at least ``threshold``.
+    ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id
+    reachable over links, and that vector is kept. Vectors that are NULL, empty or zero, or that hold NULL or
+    non-finite components, link with nothing. Copies of one vector are compared once. An
+    empty table gives no rows.
     """
     vector = F.col("v")
     valid = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
@@ -220,24 +235,25 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float, id_column: s
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"),
                           F.col(vector_column).alias("v")).select(
         "vec_id", "v", F.when(valid, keys[0]).alias("k1"), F.when(valid, keys[1]).alias("k2"))
-    sizes = rows.where("k1 is not null").groupBy(F.size("v").alias("n")).count()
-    usual = sizes.orderBy(F.desc("count"), "n").first()
-    usual = usual["n"] if usual else 0
     distinct = checkpointed(
-        rows.where(F.col("k1").isNotNull() & (F.size("v") == usual)).groupBy("k1", "k2")
+        rows.where("k1 is not null").groupBy("k1", "k2")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("v").alias("v")))
-    total = distinct.count()
-    if not total:
+    totals = dict(distinct.groupBy(F.size("v")).count().collect())
+    if not totals:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                            F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("v").toArrow()
-    index = Index.fit(_matrix(sample["v"].combine_chunks()), total)
-    sent = vectors.sparkSession.sparkContext.broadcast(index)
+    sampled = {m.shape[1]: m for _, m in _by_length(sample["v"].combine_chunks())}
+    kind = next(iter(sampled.values())).dtype
+    # A length too rare for the sample gets a single list, around any vector.
+    indexes = {size: Index.fit(sampled.get(size, np.ones((1, size), kind)), total)
+               for size, total in totals.items()}
+    sent = vectors.sparkSession.sparkContext.broadcast(indexes)
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
     found = checkpointed(
         distinct.select("node", "copies", "v")
         .mapInArrow(lambda it: _route(it, sent.value, radius), ROUTED)
-        .groupBy("list", "members", "queries")
+        .groupBy("size", "list", "members", "queries")
         .applyInArrow(lambda block: _compare(block, sent.value, threshold, radius),
                       "node bigint, links bigint, other bigint"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

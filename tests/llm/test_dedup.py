@@ -221,6 +221,17 @@ def test_links_across_cells_of_a_flat_group_are_complete(spark):
     assert [r.n_links for r in found] == (linked.sum(1) - 1).tolist()
 
 
+@pytest.mark.parametrize("sample", [embedding_dedup.SAMPLE_ROWS, 1])
+def test_vectors_of_each_length_are_compared(spark, monkeypatch, sample):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_ROWS", sample)
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0],
+               [1.0, 0.0], [1.0, 0.02], [1.0, 0.0], [0.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = embedding_dedup.near_duplicate_embeddings(table, 0.95).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [
+        (1, 0), (1, 0), (0, 2), (0, 3), (2, 4), (2, 4), (2, 4), (0, 7)]
+
+
 def test_empty_tables(spark):
     empty = docs(spark).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
