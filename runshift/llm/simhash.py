@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.llm.components import connected_components
@@ -51,18 +51,25 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(starts)).tobytes(), "big", signed=True)
 
 
+def _mark(text_column: str) -> Column:
+    """Tells apart different texts under one id."""
+    return F.xxhash64(F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")))
+
+
 def fingerprints(docs: DataFrame, words_per_shingle: int, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``print`` (BIGINT) of every row; a NULL text counts as empty."""
+    """``doc_id``, ``print`` and ``mark`` (a hash of the text) of every row, all BIGINT; a NULL
+    text counts as empty."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py() or b"", words_per_shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())],
-                                             names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()),
+                                              batch.column(2)], names=["doc_id", "print", "mark"])
 
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
-                       F.col(text_column).cast("binary").alias("text")
-                       ).mapInArrow(prints, "doc_id bigint, print bigint")
+                       F.col(text_column).cast("binary").alias("text"),
+                       _mark(text_column).alias("mark")
+                       ).mapInArrow(prints, "doc_id bigint, print bigint, mark bigint")
 
 
 def near_prints(prints: DataFrame, distance: int) -> DataFrame:
@@ -96,6 +103,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int,
     NULL and empty texts share fingerprint zero and are linked like any others. Repeated
     rows are returned as often as they occur. A NULL id gets its group's smallest id.
     """
+    return _grouped(docs, words_per_shingle, distance, id_column, text_column).drop("mark")
+
+
+def _grouped(docs: DataFrame, words_per_shingle: int, distance: int, id_column: str,
+             text_column: str) -> DataFrame:
     prints = checkpointed(fingerprints(docs, words_per_shingle, id_column, text_column))
     groups = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("least")))
     # Nodes are fingerprints: copies and texts of equal fingerprint are one node.
@@ -104,13 +116,16 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int,
         "print", "least", F.coalesce("component", "print").alias("component"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     members = joined.select("print", "component").join(least, "component")
-    return prints.join(members, "print").select("doc_id", "print", "component_id")
+    return prints.join(members, "print").select(
+        "doc_id", "print", "component_id", "mark")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int, distance: int,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each group, the one of smallest id; columns unchanged.
-    Rows with a NULL id stay."""
-    found = near_duplicates(docs, words_per_shingle, distance, id_column, text_column)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(id_column))
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    Rows with a NULL id stay, and so does another text under the id of one that goes."""
+    found = _grouped(docs, words_per_shingle, distance, id_column, text_column)
+    dropped = found.where("doc_id != component_id").select(
+        F.col("doc_id").alias("_dropped"), F.col("mark").alias("_mark"))
+    return docs.join(dropped, (F.col(id_column).cast("bigint") == F.col("_dropped"))
+                     & (_mark(text_column) == F.col("_mark")), "left_anti")

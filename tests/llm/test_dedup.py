@@ -95,6 +95,13 @@ def test_near_duplicates(spark, distance):
     assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_a_near_copy_goes_without_another_text_of_its_id(spark):
+    own = [(1, "one two three four"), (2, "ONE two three four"), (2, "quite another text here")]
+    table = spark.createDataFrame(own, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table, 3, 3).collect()
+    assert {tuple(r) for r in kept} == {own[0], own[2]}
+
+
 def test_near_prints_finds_every_pair(spark):
     rnd = random.Random(2)
     base = [rnd.getrandbits(64) for _ in range(60)]
