@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.llm import (byte_bpe, embedding_dedup, exact_dedup, labelled, main_text, packing,
-                          quality, repeats, sharding, simhash, toxicity)
+from runshift.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, labelled, main_text,
+                          packing, quality, repeats, sharding, simhash, speculative_bpe,
+                          token_alignment, toxicity)
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
@@ -16,6 +17,8 @@ SHINGLE_WORDS = 3
 DIFFERING_BITS = 3
 PASSAGE_BYTES = 400
 PASSAGE_WORDS = 51
+LEAST_PHRASE_COUNT = 100
+PHRASES_PER_LANGUAGE = 2000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,6 +101,26 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeated_passages(_table(spark, folder, "documents"), PASSAGE_BYTES)
 
 
+def encode_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lower-case word tokens and the text they decode to, as digests."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as definition:
+        return speculative_bpe.token_digests(_table(spark, folder, "documents"), definition.read())
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as definition, \
+            open(_tokenizer("piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.align_tokenizers(_table(spark, folder, "documents"),
+                                                definition.read(), model.read())
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language that occur a hundred times or more."""
+    return collocations.collocations(_table(spark, folder, "documents"), LEAST_PHRASE_COUNT,
+                                     PHRASES_PER_LANGUAGE)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the toxicity classifier rejects."""
     held_out = labelled.in_fold(F.col("doc_id"), 5, 0)

@@ -1,8 +1,9 @@
-"""Reliable checkpoints in the folder that the session names."""
+"""Intermediate results in the shared folder that the session names."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,3 +22,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved in the session's checkpoint folder."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as Parquet beside the session's checkpoints: smaller
+    than a checkpoint, and read column by column."""
+    path = f"{checkpoint_folder(df.sparkSession)}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
