@@ -4,8 +4,9 @@ Tokens are aligned by the byte offsets at which they end. The shorter list of en
 galloping search through the longer one: its ranks there say which tokens of the other side
 each token overlaps, and offsets that both lists hold cut the text into groups.
 
-Both tokenizers part a text before a space that follows another character, so texts are
-aligned in such pieces, and the alignment of a recurring piece is looked up.
+Both tokenizers part a text before a space that follows another character, and letters from a
+mark behind them. So texts are aligned in such pieces, and the alignment of a recurring piece
+is looked up.
 
 Two passes over the texts: the first counts how often each pair of ids is linked, the second
 sums those counts per document. The counts of the most frequent pairs travel to every task
@@ -29,12 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runshift.llm.byte_bpe import byte_characters
-from runshift.llm.chunk_cache import EncodedChunks
 from runshift.llm.staging import saved
 
 HOT_PAIRS = 1 << 20
-PIECES = 200_000
-_TEXTS = 256
+PIECES = 500_000
+_TEXTS = 512
+_MARKS = ".,;:!?"
 _RUN_BEFORE_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -64,17 +65,20 @@ def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]
           ) -> tuple[list[str], list[int]]:
     """Groups of ids as text (``a1,a2|b1``), and every overlapping pair of ids as one number:
     the first tokenizer's id in the high 32 bits, the other's in the low ones."""
+    if len(a) == 1 or len(b) == 1:
+        return ([f"{','.join(map(str, a))}|{','.join(map(str, b))}"],
+                [i << 32 | j for i in a for j in b])
     flip = len(a) > len(b)
-    short, long = (b, a) if flip else (a, b)
+    short, long, spans = ((b, a, overlaps(b_ends, a_ends)) if flip
+                          else (a, b, overlaps(a_ends, b_ends)))
     groups, links, at, begun = [], [], 0, 0
-    for i, (first, last, both) in enumerate(overlaps(*((b_ends, a_ends) if flip
-                                                       else (a_ends, b_ends)))):
+    for i, (first, last, both) in enumerate(spans):
         own = short[i]
         links += ([other << 32 | own for other in long[first:last + 1]] if flip
                   else [own << 32 | other for other in long[first:last + 1]])
         if both:
-            sides = [",".join(map(str, short[at:i + 1])), ",".join(map(str, long[begun:last + 1]))]
-            groups.append("|".join(sides[::-1] if flip else sides))
+            sides = ",".join(map(str, short[at:i + 1])), ",".join(map(str, long[begun:last + 1]))
+            groups.append(f"{sides[1]}|{sides[0]}" if flip else f"{sides[0]}|{sides[1]}")
             at, begun = i + 1, last + 1
     return groups, links
 
@@ -95,22 +99,19 @@ class PieceTable:
         for token, i in vocab.items():
             self.a_sizes[i] = len(token)  # a character stands for a byte
 
-        def spell(word: str) -> str:
-            return "".join(map(table.__getitem__, word.encode()))
-
-        self.tails = EncodedChunks(tokenizer, spell)
-        self.a = EncodedChunks(tokenizer, spell, " ", self.tails)
+        self.a, self.model, self.characters = tokenizer, tokenizer.model, table
         self.b = SentencePieceProcessor(model_proto=piece_model)
         names = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i)
                         else name.replace("▁", " ").encode() for i, name in enumerate(names)]
         self.space = self.b.piece_to_id("▁")
         self.whole = any(re.search("[^▁]▁", name) for name in names)
+        joined = any(a.isalpha() and b in _MARKS for name in names for a, b in zip(name, name[1:]))
+        self.marks = "" if joined else _MARKS
         self.clear()
 
     def clear(self) -> None:
-        self.a.clear()
-        self.tails.clear()
+        self.parts: dict[str, tuple[list[int], str, list[int]]] = {}
         self.rows: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = array("q")  # tokens on both sides, groups, whether the bytes differ
@@ -132,24 +133,49 @@ class PieceTable:
     def numbers(self, texts: list[str]) -> list[np.ndarray]:
         """The pieces of each text, by number; none for an empty text."""
         cut = [self.cut(text) if text else [] for text in texts]
-        new = list(set().union(*cut) - self.rows.keys())
-        for piece, b in zip(new, self.b.encode(new, num_threads=1), strict=True):
-            self._add(piece, b or [self.space])
+        new = {piece: self._word(piece) for piece in set().union(*cut) - self.rows.keys()}
+        words = list({word for word in new.values() if " " + word not in self.parts})
+        for word, b in zip(words, self.b.encode(words, num_threads=1), strict=True):
+            self._align(" " + word, word, b or [self.space])
+        tails = list({t for piece, word in new.items()
+                      if (t := piece[len(word):]) and t not in self.parts})
+        # Encoded behind a letter, which stays a token of its own, they get no space.
+        for tail, b in zip(tails, self.b.encode(["a" + t for t in tails], num_threads=1),
+                           strict=True):
+            self._align(tail, tail, b[1:])
+        for piece, word in new.items():
+            counts, groups, links = self.parts[" " + word]
+            if len(word) < len(piece):
+                more = self.parts[piece[len(word):]]
+                counts = [x + y for x, y in zip(counts, more[0])]
+                groups, links = f"{groups};{more[1]}", links + more[2]
+            self.rows[piece] = len(self.rows)
+            self.groups.append(groups)
+            self.counts.extend(counts)
+            self.links.extend(links)
+            self.ends.append(len(self.links))
         return [np.fromiter(map(self.rows.__getitem__, own), np.int64, len(own)) for own in cut]
 
-    def _add(self, piece: str, b: list[int]) -> None:
-        a = np.frombuffer(self.a[piece], "<u4").tolist()
-        parts = [self.b_bytes[i] for i in b]
-        differs = b"".join(parts) != b" " + piece.encode()
-        groups, links = [], []
-        if not differs:
-            groups, links = align(a, b, list(accumulate(map(self.a_sizes.__getitem__, a))),
-                                  list(accumulate(map(len, parts))))
-        self.rows[piece] = len(self.rows)
-        self.groups.append(";".join(groups))
-        self.counts.extend((len(a), len(b), len(groups), differs))
-        self.links.extend(links)
-        self.ends.append(len(self.links))
+    def _word(self, piece: str) -> str:
+        """The piece without the marks behind its letters."""
+        word = piece.rstrip(self.marks) if self.marks else piece
+        return word if word[-1:].isalpha() else piece
+
+    def _align(self, text: str, word: str, b: list[int]) -> None:
+        """Align ``text``, which is ``word`` with or without a space before it."""
+        data = text.encode()
+        if word.isalpha():  # one match of the split pattern, so the merges are all there is
+            a = [t.id for t in self.model.tokenize("".join(
+                map(self.characters.__getitem__, data)))]
+        else:
+            a = self.a.encode(text, add_special_tokens=False).ids
+        parts = list(map(self.b_bytes.__getitem__, b))
+        if b"".join(parts) != data:
+            self.parts[text] = [len(a), len(b), 0, True], "", []
+            return
+        groups, links = align(a, b, list(accumulate(map(self.a_sizes.__getitem__, a))),
+                              list(accumulate(map(len, parts))))
+        self.parts[text] = [len(a), len(b), len(groups), False], ";".join(groups), links
 
 
 @lru_cache(maxsize=1)
