@@ -111,27 +111,32 @@ def copy_metrics(latest: DataFrame, outcomes: DataFrame, options: MigrationOptio
 
 
 def files_by_run(artifacts: DataFrame, run_ids: DataFrame, how: str) -> DataFrame:
-    """The files of these runs (``how='left_semi'``) or all others (``'left_anti'``); file
+    """The files of these runs (``how='left_semi'``) or of all others (``'left_anti'``); file
     bytes stay where they are.
 
-    ``run_ids`` is saved and counted, and sent to every task while it is small. Beyond that
-    the files themselves are joined, by run and path, so that one run's files still spread.
+    Key columns alone tell which runs with files are named and which aren't. Both kinds are
+    saved and counted, and the smaller one is sent to every task: taking one experiment out of
+    a large store names few runs, copying nearly everything leaves few out. If both are beyond
+    BROADCAST_RUNS, the files themselves are joined, by run and path, so that one run's files
+    still spread.
     """
-    run_ids = run_ids.checkpoint()
-    if run_ids.count() <= BROADCAST_RUNS:
-        return artifacts.join(F.broadcast(run_ids), "run_id", how)
-    keys = artifacts.select("run_id", "path").join(run_ids, "run_id")
+    named = run_ids.select("run_id").distinct().withColumn("_named", F.lit(True))
+    runs = (artifacts.select("run_id").distinct().join(named, "run_id", "left")
+            .select("run_id", F.col("_named").isNotNull().alias("_named")).checkpoint())
+    sizes = dict(map(tuple, runs.groupBy("_named").count().collect()))
+    few = sizes.get(True, 0) <= sizes.get(False, 0)  # whether fewer runs are named than not
+    if sizes.get(few, 0) <= BROADCAST_RUNS:
+        ids = runs.where(F.col("_named") == few).select("run_id")
+        return artifacts.join(F.broadcast(ids), "run_id",
+                              "left_semi" if few == (how == "left_semi") else "left_anti")
+    keys = artifacts.select("run_id", "path").join(runs.where("_named").select("run_id"), "run_id")
     return artifacts.join(keys, ["run_id", "path"], how).select(artifacts.columns)
 
 
 def copy_artifacts(artifacts: DataFrame, outcomes: DataFrame, migration_id: str) -> DataFrame:
-    """Files of successful runs whose whole tree is readable, under their new ids.
-
-    What is joined is the set of runs whose files are left out, mostly a few failed ones,
-    found on key columns. New ids are recomputed from their hash instead of being joined in.
-    """
+    """Files of successful runs whose whole tree is readable, under their new ids, which are
+    recomputed from their hash instead of being joined in."""
     copied = successful(outcomes).where(~F.col("artifacts_failed")).select(
         F.col("source_run_id").alias("run_id"))
-    left_out = artifacts.select("run_id").distinct().join(copied, "run_id", "left_anti")
-    return files_by_run(artifacts, left_out, "left_anti").select(
+    return files_by_run(artifacts, copied, "left_semi").select(
         run_id_for(migration_id, F.col("run_id")).alias("run_id"), "path", "content")

@@ -47,13 +47,18 @@ def open_store(spark: SparkSession, store_dir: str, prefix: str = "",
                missing_as_empty: bool = False) -> Store:
     """A store folder, on whichever file system the cluster has it."""
     return read_store(spark, store_dir, prefix, missing_as_empty=missing_as_empty,
-                      file_schemes=CLUSTER_SCHEMES)
+                      file_schemes=CLUSTER_SCHEMES, on_first_use=True)
+
+
+def open_target(spark: SparkSession, store_dir: str) -> Store:
+    """The target store of a folder, which starts with experiments and runs alone. Other tables
+    with its prefix belong to other jobs."""
+    return read_store(spark, store_dir, TARGET_PREFIX, file_schemes=CLUSTER_SCHEMES,
+                      tables=("experiments", "runs"), on_first_use=True)
 
 
 def open_stores(spark: SparkSession, store_dir: str) -> tuple[Store, Store]:
-    source = open_store(spark, store_dir)
-    target = open_store(spark, store_dir, TARGET_PREFIX, missing_as_empty=True)
-    return source, target
+    return open_store(spark, store_dir), open_target(spark, store_dir)
 
 
 def full_plan(spark: SparkSession, store_dir: str,

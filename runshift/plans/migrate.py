@@ -6,14 +6,19 @@ plan with outcomes, latest metrics), lazily, writing nothing. ``migrate`` runs t
 1. open both stores (bad addresses fail here) and check their keys (repeated ids or names
    stop the job before any write);
 2. select experiments (an unknown id or name stops the job before any write);
-3. save the experiment map, the run plan with its outcomes and the latest metrics to a
-   staging folder of this very job and read them back, so that appends to the target
+3. look up in the target's record whether this job was stopped half-way, and record the
+   attempt;
+4. save the experiment map, the run plan with its outcomes and the latest metrics to a
+   staging folder of this very attempt and read them back, so that appends to the target
    cannot change them;
-4. append experiments, then tags, params, metrics and artifacts, then runs last, so that
-   a visible run is complete. Each append adds only rows whose key is not yet in the
-   table (an anti join on the table's key, reading key columns only), so re-running the
-   same migration id repairs a stopped attempt and adds nothing after a complete one;
-5. report per experiment from the staged relations.
+5. append experiments, then tags, params, metrics and artifacts, then runs last, so that
+   a visible run is complete. The first attempt under a migration id appends as it is: no row
+   of it can be there. Later ones add only rows whose key is not yet in the table (an anti
+   join on the table's key, reading key columns only);
+6. record the end of the attempt and report per experiment from the staged relations.
+
+So the same job run again finishes what was stopped. After a complete attempt it plans anew
+and adds what the source has gained since.
 
 The number of Spark jobs is fixed: it does not grow with experiments, runs or keys.
 """
@@ -22,12 +27,12 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from runshift.operators.audit import store_key_check
 from runshift.operators.mapping import (
@@ -43,7 +48,9 @@ from runshift.operators.transform import (
     copy_artifacts, copy_metrics, copy_params, copy_tags, create_runs,
 )
 from runshift.options import MigrationOptions
+from runshift.plans.attempts import begin_attempt, finish_attempt
 from runshift.schemas import TABLE_KEYS
+from runshift.sources.marked import exists, mark
 from runshift.sources.store import FILE_SCHEMES, Store, append_table, read_store
 
 #: Order of the appends: runs last, so that a run is visible only with all its children.
@@ -186,19 +193,6 @@ def default_staging(spark: SparkSession, target: Store, job: str) -> str:
     return "/".join([base.rstrip("/"), "runshift-staging", *digests])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
-def _marker(spark: SparkSession, path: str, label: str) -> None:
-    spark.createDataFrame([(label,)], "label string").coalesce(1) \
-        .write.mode("overwrite").parquet(path)
-
-
 def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame,
                options: MigrationOptions, staging: str, *,
                only_selected_children: bool | None = None, **selector) -> MigrationPlan:
@@ -211,7 +205,7 @@ def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame
     """
     job = describe_job(source, options, **selector)
     manifest = f"{staging}/_manifest"
-    if _exists(spark, manifest):
+    if exists(spark, manifest):
         if spark.read.parquet(manifest).first()["label"] != job:
             raise StagingConflict(f"{staging} holds the plan of another job, nothing written")
     else:
@@ -227,7 +221,7 @@ def stage_plan(spark: SparkSession, source: Store, target_experiments: DataFrame
                                classified=spark.read.parquet(f"{staging}/classified"),
                                only_selected_children=some)
         again.outcomes.write.mode("overwrite").parquet(f"{staging}/outcomes")
-        _marker(spark, manifest, job)
+        mark(spark, manifest, job)
     return MigrationPlan(options,
                          spark.read.parquet(f"{staging}/classified"),
                          spark.read.parquet(f"{staging}/latest_metrics"),
@@ -243,6 +237,21 @@ class MigrationReport:
     totals: DataFrame
     failed_runs: DataFrame
     target: Store
+    failed_files: DataFrame | None = None  # of file trees: what could not be read, and why
+
+
+class FileCopier(Protocol):
+    """How files are copied that lie elsewhere than in the artifact table."""
+
+    def fetch(self, source: Store, target: Store, selected: DataFrame, folder: str) -> DataFrame:
+        """Copy the files of the selected experiments aside; return the artifact table that says
+        which could be read (content not NULL)."""
+
+    def keep(self, plan: MigrationPlan) -> None:
+        """Put the files of the runs that are copied in their place."""
+
+    def failed(self) -> DataFrame:
+        """The files that could not be read."""
 
 
 def append_missing(target: Store, logical: str, rows: DataFrame,
@@ -264,33 +273,39 @@ def append_missing(target: Store, logical: str, rows: DataFrame,
 
 
 def migrate_stores(source: Store, target: Store, options: MigrationOptions, *,
-                   staging_uri: str | None = None,
-                   copy_files: Callable[[MigrationPlan], None] | None = None,
+                   staging_uri: str | None = None, files: FileCopier | None = None,
                    **selector) -> MigrationReport:
     """Migrate between two opened stores (see the module docstring for the steps).
 
-    ``copy_files`` takes the place of the append to the artifact table, for stores whose
-    artifacts lie elsewhere.
+    ``files`` takes the place of the artifact table, for stores whose artifacts lie elsewhere.
 
     ``selector`` is one of :func:`select_experiments`. Jobs that share a migration id but
     differ in what they select or how are each done in full; what one has copied, another
     doesn't copy again.
     """
     spark = source.spark
-    check_unique_keys(source, target, not options.only_runs)
-    select_experiments(source.experiments, **selector)  # an unknown id or name ends here
-    staging = staging_uri or default_staging(spark, target,
-                                             describe_job(source, options, **selector))
-    plan = stage_plan(spark, source, target.experiments, options, staging, **selector)
+    files = None if options.only_runs else files
+    check_unique_keys(source, target, not options.only_runs and files is None)
+    selected = select_experiments(source.experiments, **selector)  # an unknown id ends here
+    job = describe_job(source, options, **selector)
+    attempt = begin_attempt(target, options.migration_id, job,
+                            staging_uri or default_staging(spark, target, job))
+    if files:
+        source = source.with_table(
+            "artifacts", files.fetch(source, target, selected, attempt.folder))
+    plan = stage_plan(spark, source, target.experiments, options, attempt.folder, **selector)
     rows = plan.target_rows(source)
     for logical in WRITE_ORDER:
-        if logical == "artifacts" and copy_files:
-            copy_files(plan)
+        if logical == "artifacts" and files:
+            files.keep(plan)
+        elif logical in rows and attempt.first and logical != "experiments":
+            append_table(target, logical, rows[logical])
         elif logical in rows:
-            heavy = logical == "artifacts"
-            append_missing(target, logical, rows[logical], staging if heavy else None)
-    return MigrationReport(plan, staging, plan.summary(), plan.failures, plan.totals(),
-                           plan.failed_runs(), target.reread())
+            append_missing(target, logical, rows[logical],
+                           attempt.folder if logical == "artifacts" else None)
+    finish_attempt(target, attempt)
+    return MigrationReport(plan, attempt.folder, plan.summary(), plan.failures, plan.totals(),
+                           plan.failed_runs(), target.reread(), files.failed() if files else None)
 
 
 def migrate(spark: SparkSession, source_uri: str, target_uri: str, options: MigrationOptions,
@@ -315,7 +330,7 @@ def preview(source: Store, target: Store, options: MigrationOptions, *,
 
 
 __all__ = [
-    "MigrationPlan", "MigrationReport", "StagingConflict", "StoreKeyError", "WRITE_ORDER",
+    "FileCopier", "MigrationPlan", "MigrationReport", "StagingConflict", "StoreKeyError", "WRITE_ORDER",
     "append_missing", "check_unique_keys", "default_staging", "describe_job", "migrate",
     "migrate_experiments", "migrate_runs",
     "migrate_stores", "plan_migration",

@@ -61,6 +61,8 @@ RUN_OUTCOMES = _struct(
     ("source_run_id", S), ("source_experiment_id", S), ("failed_stage", S),
     ("artifacts_failed", B),
 )
+#: The record of attempts that a target keeps beside its tables.
+MIGRATIONS = _struct(("migration_id", S), ("job", S), ("attempt", L), ("finished", B))
 SUMMARY = _struct(
     ("experiment_name", S), ("source_experiment_id", S), ("target_experiment_id", S),
     ("total_runs", L), ("successful_runs", L), ("failed_runs", L),

@@ -21,6 +21,7 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from runshift.schemas import TABLE_SCHEMAS
@@ -101,47 +102,57 @@ def run_id_ranges(digits: str = RUN_ID_DIGITS) -> list[str]:
 
 @dataclass(frozen=True)
 class Store:
-    """The six tables of one store as DataFrames, under their declared schemas."""
+    """The six tables of one store as DataFrames, under their declared schemas.
+
+    A table is opened when it is first used. ``tables`` lists those that the store has: the
+    others are empty, whatever lies in its folder under their names.
+    """
 
     spark: SparkSession
     address: StoreAddress
-    experiments: DataFrame
-    runs: DataFrame
-    tags: DataFrame
-    params: DataFrame
-    metrics: DataFrame
-    artifacts: DataFrame
     table_names: dict[str, str] = field(default_factory=dict)
     jdbc_properties: dict[str, str] = field(default_factory=dict)
+    tables: tuple[str, ...] = LOGICAL_TABLES
+    missing_as_empty: bool = False
+    opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    experiments = property(lambda self: self.table("experiments"))
+    runs = property(lambda self: self.table("runs"))
+    tags = property(lambda self: self.table("tags"))
+    params = property(lambda self: self.table("params"))
+    metrics = property(lambda self: self.table("metrics"))
+    artifacts = property(lambda self: self.table("artifacts"))
 
     def table(self, logical: str) -> DataFrame:
-        return getattr(self, logical)
+        if logical not in self.opened:
+            self.opened[logical] = self._read(logical, self.missing_as_empty)
+        return self.opened[logical]
+
+    def _read(self, logical: str, missing_as_empty: bool) -> DataFrame:
+        schema = TABLE_SCHEMAS[logical]
+        if logical not in self.tables:
+            return self.spark.createDataFrame([], schema)
+        return _read_table(self.spark, self.address, schema, self.table_names[logical],
+                           missing_as_empty, self.jdbc_properties)
 
     def with_table(self, logical: str, rows: DataFrame) -> Store:
         """The same store with other rows for one table."""
-        return replace(self, **{logical: rows})
+        return replace(self, opened={**self.opened, logical: rows})
 
     def physical_name(self, logical: str) -> str:
         return self.table_names[logical]
 
-    def location(self, logical: str) -> str:
-        """Parquet location of a table (folder stores only)."""
-        return f"{self.address.location}/{self.table_names[logical]}.parquet"
-
     def reread_table(self, logical: str) -> DataFrame:
         """One table read again, seeing every append made since."""
-        return _read_table(self.spark, self.address, logical, self.table_names[logical], True,
-                           self.jdbc_properties)
+        return self._read(logical, True)
 
     def reread(self) -> Store:
         """The same store read again, seeing every append made since."""
-        return read_store(self.spark, self.address, jdbc_properties=self.jdbc_properties,
-                          missing_as_empty=True, table_names=self.table_names)
+        return replace(self, missing_as_empty=True, opened={})
 
 
-def _conform(df: DataFrame, logical: str, where: str) -> DataFrame:
+def _conform(df: DataFrame, declared: T.StructType, where: str) -> DataFrame:
     """Check declared names and types, then project the declared columns in order."""
-    declared = TABLE_SCHEMAS[logical]
     found = {f.name: f.dataType for f in df.schema.fields}
     for f in declared.fields:
         if f.name not in found:
@@ -162,10 +173,9 @@ def _is_missing_path(err: AnalysisException) -> bool:
 _MISSING_TABLE = re.compile(r"(does not exist|not found|no such table|unknown table)", re.I)
 
 
-def _read_table(spark: SparkSession, address: StoreAddress, logical: str, physical: str,
+def _read_table(spark: SparkSession, address: StoreAddress, schema: T.StructType, physical: str,
                 missing_as_empty: bool, jdbc_properties: dict[str, str]) -> DataFrame:
     where = f"{address.location} table {physical}"
-    schema = TABLE_SCHEMAS[logical]
     if address.kind == "parquet":
         path = f"{address.location}/{physical}.parquet"
         try:
@@ -174,24 +184,28 @@ def _read_table(spark: SparkSession, address: StoreAddress, logical: str, physic
             if missing_as_empty and _is_missing_path(err):
                 return spark.createDataFrame([], schema)
             raise
-        return _conform(df, logical, where)
+        return _conform(df, schema, where)
     try:
-        parts = None if logical == "experiments" else run_id_ranges()
+        parts = run_id_ranges() if "run_id" in schema.names else None
         df = spark.read.jdbc(address.location, physical, predicates=parts,
                              properties=dict(jdbc_properties))
     except Exception as err:  # each JDBC driver words a missing table differently
         if missing_as_empty and _MISSING_TABLE.search(str(err)):
             return spark.createDataFrame([], schema)
         raise
-    return _conform(df, logical, where)
+    return _conform(df, schema, where)
 
 
 def read_store(spark: SparkSession, uri: str | StoreAddress, table_prefix: str = "", *,
                missing_as_empty: bool = False, jdbc_properties: dict[str, str] | None = None,
                table_names: dict[str, str] | None = None,
-               file_schemes: Sequence[str] = FILE_SCHEMES) -> Store:
+               file_schemes: Sequence[str] = FILE_SCHEMES,
+               tables: Sequence[str] = LOGICAL_TABLES, on_first_use: bool = False) -> Store:
     """Open a store. With ``missing_as_empty`` absent tables read as empty (a fresh target).
 
+    All its ``tables`` are opened and checked here, or each ``on_first_use``, which spares jobs
+    that need few of them.
+
     Folders on a cluster's file system need its scheme in ``file_schemes``. A login inside a
     database address is passed on as connection properties.
     """
@@ -204,23 +218,38 @@ def read_store(spark: SparkSession, uri: str | StoreAddress, table_prefix: str =
     names = dict(table_names) if table_names else {
         k: address.table_prefix + v for k, v in DEFAULT_TABLE_NAMES.items()}
     props = dict(jdbc_properties or {})
-    frames = {
-        logical: _read_table(spark, address, logical, names[logical], missing_as_empty, props)
-        for logical in LOGICAL_TABLES
-    }
-    return Store(spark, address, table_names=names, jdbc_properties=props, **frames)
+    store = Store(spark, address, names, props, tuple(tables), missing_as_empty)
+    if not on_first_use:
+        for logical in store.tables:
+            store.table(logical)
+    return store
 
 
 def append_table(store: Store, logical: str, rows: DataFrame) -> None:
     """Append rows to one table of a store. Nothing existing is updated or deleted."""
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[logical].fields])
+    _append(store, store.table_names[logical], rows)
+
+
+def _append(store: Store, physical: str, rows: DataFrame) -> None:
     if store.address.kind == "parquet":
-        rows.write.mode("append").parquet(store.location(logical))
+        rows.write.mode("append").parquet(f"{store.address.location}/{physical}.parquet")
     else:
-        rows.write.jdbc(store.address.location, store.physical_name(logical), mode="append",
+        rows.write.jdbc(store.address.location, physical, mode="append",
                         properties=dict(store.jdbc_properties))
 
 
+def read_rows(store: Store, name: str, schema: T.StructType) -> DataFrame:
+    """A table that lies beside a store's own ones, empty if nothing was ever appended."""
+    return _read_table(store.spark, store.address, schema, store.address.table_prefix + name, True,
+                       store.jdbc_properties)
+
+
+def append_rows(store: Store, name: str, rows: DataFrame) -> None:
+    """Append to a table beside a store's own ones."""
+    _append(store, store.address.table_prefix + name, rows)
+
+
 def store_row_counts(source: Store, target: Store) -> DataFrame:
     """One row per store and logical table with its row count, computed in a single job."""
     parts = []

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from runshift.operators.selection import select_all
 from runshift.options import MigrationOptions
 from runshift.plans.migrate import WRITE_ORDER, append_missing, plan_migration, stage_plan
+from runshift.sources.marked import exists
 from runshift.sources.store import Store, append_table
 
 COUNTS = ("total_runs", "successful_runs", "failed_runs")
@@ -58,14 +58,6 @@ def _start(run_stream: DataFrame, checkpoint: str, write_batch,
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def start_incremental_migration(run_stream: DataFrame, source: Store, target: Store,
                                 options: MigrationOptions, checkpoint: str, staging: str,
                                 available_now: bool = True) -> StreamingQuery:
@@ -82,15 +74,15 @@ def start_incremental_migration(run_stream: DataFrame, source: Store, target: St
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         where = f"{staging.rstrip('/')}/batches/{stream_id(spark, checkpoint)}"
         done = f"{where}/done/batch_id={batch_id}"
-        if _exists(spark, done):
+        if exists(spark, done):
             return
-        first_of_all = not _exists(spark, f"{staging}/streams")
+        first_of_all = not exists(spark, f"{staging}/streams")
         if batch_id == 0:
             spark.createDataFrame([(where,)], "folder string").write.mode("append").parquet(
                 f"{staging}/streams")
         alone = first_of_all or spark.read.parquet(f"{staging}/streams").distinct().count() == 1
         plan_folder = f"{where}/plans/batch_id={batch_id}"
-        fresh = alone and not _exists(spark, f"{plan_folder}/_manifest")
+        fresh = alone and not exists(spark, f"{plan_folder}/_manifest")
         now = source.reread().with_table("runs", batch)
         plan = stage_plan(spark, now, target.reread_table("experiments"), options, plan_folder,
                           all_experiments=True, only_selected_children=True)
