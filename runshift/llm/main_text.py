@@ -7,7 +7,8 @@ their main text with a single <article> or <main> element teach the weights that
 used for every page.
 
 Elements that are never main text, by name or by a word in their class or id, take no part:
-they earn no words and are left out of the region's text. A class or id such as "has-sidebar"
+they earn no words and are left out of the region's text. The region only finds the article: what
+is returned is the whole element it lies in, so a closing list, table or picture stays. A class or id such as "has-sidebar"
 may also name the wrapper of a whole page: an element that holds an <article>, a <main> or most
 of the page's unlinked words is no aside by its class or id, only parts of it may be.
 """
@@ -47,6 +48,7 @@ BLOCKS = ("address", "article", "blockquote", "body", "center", "dd", "details",
 KNOWN = frozenset((*ASIDES, *INLINE, *BLOCKS))
 VOID = frozenset(("br", "hr", "img", "input", "link", "meta", "wbr"))
 MARKERS = ("article", "main")
+CONTAINERS = ("section", "div", "td", "center")  # what else may hold a whole article
 WORD, LINKED_WORD = "word", "linked word"
 # Counted before any page is read: (inside, outside). They alone decide if no page has labels.
 PRIOR = {WORD: (50.0, 5.0), LINKED_WORD: (1.0, 3.0)}
@@ -80,8 +82,12 @@ def tokens(page: str) -> list[Token]:
     ends: dict[int, int] = {}  # of those that are closed
     unclosed: dict[str, list[int]] = {}
     at, linked = 0, False
+    comment = page.find("<!--", page.rfind("-->") + 1)
+    page = page[:comment] if comment >= 0 else page  # one that never ends hides the rest
+    last = page.rfind(">") + 1  # no tag begins behind it: looking for one would take long
+    endless: set[str] = set()
     while True:
-        tag = _TAG.search(page, at)
+        tag = _TAG.search(page, at, last)
         text = page[at:tag.start() if tag else len(page)]
         if text.strip():
             found.append((LINKED_WORD if linked else WORD, text))
@@ -92,8 +98,11 @@ def tokens(page: str) -> list[Token]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name in _RAW_END:
-            if not closing and (end := _RAW_END[name].search(page, at)):
-                at = end.end()
+            if not closing and name not in endless:
+                if end := _RAW_END[name].search(page, at):
+                    at = end.end()
+                else:
+                    endless.add(name)
             continue
         if name == "a":
             linked = not closing
@@ -166,8 +175,27 @@ def weights(counts: dict[tuple[str, bool], float]) -> dict[str, float]:
             else -max(LEAST_COST, min(-2 * x, MOST_COST)) for kind, x in ratio.items()}
 
 
+def _whole_article(own: list[Token], start: int, end: int) -> tuple[int, int]:
+    """The <article> or <main> that the region lies in, or else the smallest container around
+    it; the region itself if there is neither."""
+    unclosed: dict[str, list[int]] = {}
+    around: list[tuple[bool, int, int, int]] = []
+    for i, (kind, _, _) in enumerate(own):
+        name = kind.lstrip("/")
+        if name not in MARKERS and name not in CONTAINERS:
+            continue
+        if kind == name:
+            unclosed.setdefault(name, []).append(i)
+        elif unclosed.get(name):
+            begin = unclosed[name].pop()
+            if begin <= start and end <= i + 1:
+                around.append((name not in MARKERS, i - begin, begin, i + 1))
+    return min(around)[2:] if around else (start, end)
+
+
 def main_text(page: str, scores: dict[str, float]) -> str:
-    """Blocks of the best region, joined by line ends; empty if no word scores."""
+    """Blocks of the element around the best region, joined by line ends; empty if no word
+    scores."""
     own = tokens(page)
     best = total = 0.0
     start, region = 0, (0, 0)
@@ -179,7 +207,9 @@ def main_text(page: str, scores: dict[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    start, end = region
+    if not best:
+        return ""
+    start, end = _whole_article(own, *region)
     while 0 < start < end and own[start - 1][0].lstrip("/") in _WITHIN:  # whole blocks only
         start -= 1
     while start < end < len(own) and own[end][0].lstrip("/") in _WITHIN:

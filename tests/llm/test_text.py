@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -142,6 +143,28 @@ MAIN = ["One title\nSome words & more words of a text.\nUnclosed boldly",
         "", "", "<p", "plain text only", ""]
 
 
+BODY = "<p>" + "Plain words of an article that goes on. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize("end,text", [
+    ("<ul>" + "<li>one</li>" * 5 + "</ul>", "one\none\none\none\none"),
+    ("<table><tr><td>a</td><td>b</td></tr><tr><td>c</td></tr></table>", "a\nb\nc"),
+    ("<figure><img src=x></figure><p>Short end.</p>", "Short end.")])
+def test_an_article_keeps_its_end(wrapper, end, text):
+    page = (f"<html><body><nav><a href=/>Home</a></nav><{wrapper}><h1>T</h1>{BODY}{end}"
+            f"</{wrapper}><footer>foot</footer></body></html>")
+    found = main_text.main_text(page, main_text.weights({}))
+    assert found.endswith("goes on.\n" + text) and "Home" not in found and "foot" not in found
+
+
+@pytest.mark.parametrize("junk", ["<a ", "<script>", "<!-- ", "<a '", "<"])
+def test_broken_pages_take_little_time(junk):
+    begun = time.process_time()
+    main_text.main_text(BODY + junk * (1_000_000 // len(junk)), main_text.weights({}))
+    assert time.process_time() - begun < 5
+
+
 def test_main_text(spark):
     pages = spark.createDataFrame([(i, "u", p, "t") for i, p in enumerate(PAGES)],
                                   "page_id long, url string, html string, text string")
