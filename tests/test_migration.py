@@ -16,6 +16,7 @@ from runshift.plans import verify
 from runshift.plans.migrate import StoreKeyError, migrate
 from runshift.schemas import ARTIFACTS, METRICS, RUNS
 from runshift.sources.artifact_tree import read_artifacts, run_roots, write_artifact_tree
+from runshift.sources.marked import exists
 from runshift.sources.store import (
     StoreSchemaError, UnsupportedStoreError, parse_store_uri, read_store,
 )
@@ -202,14 +203,17 @@ def test_unreadable_file_reads_as_null(spark, work):
     assert got == {"ok.txt": bytearray(b"ok"), "bad.bin": None}
 
 
-def test_streaming_latest_metrics_matches_batch(spark, work):
+@pytest.mark.parametrize("least_updates", [1, 100_000])
+def test_streaming_latest_metrics_matches_batch(spark, work, least_updates):
     rows = [("r", "k", float(i), i % 7, i) for i in range(50)] + [("r", "k", None, 99, 0)]
     df = spark.createDataFrame(rows, METRICS)
     table = f"{work}/src/metric_log.parquet"
     for i in range(3):
         df.where(F.col("logged_at") % 3 == i).coalesce(1).write.mode("append").parquet(table)
         stream = stream_table(spark, f"{work}/src", "metric_log", METRICS, 1)
-        start_latest_metrics(stream, f"{work}/ck", f"{work}/out").awaitTermination()
+        start_latest_metrics(stream, f"{work}/ck", f"{work}/out",
+                             least_updates=least_updates).awaitTermination()
+    assert exists(spark, f"{work}/out/summaries") == (least_updates == 1)
     got = read_latest_metrics(spark, f"{work}/out").collect()
     assert len(got) == 1 and got[0].step == 99 and got[0].value is None
 
