@@ -8,9 +8,10 @@ import pytest
 
 from runshift.operators import transform
 from runshift.options import MigrationOptions
+from runshift.plans import followup
 from runshift.plans import migrate as job
 from runshift.plans.trees import migrate_artifact_trees
-from runshift.schemas import ARTIFACTS
+from runshift.schemas import ARTIFACTS, PARAMS
 from runshift.sources import artifact_tree
 from runshift.sources.store import read_store
 from tests.stores import R1, R2, R3, open_tiny, tiny_source, tiny_target, write_store
@@ -114,3 +115,17 @@ def test_a_file_that_breaks_half_way_leaves_out_its_run(spark, work, stores, pre
     failed = report.failed_files.collect()
     assert [(r.source_run_id, r.path) for r in failed] == [(R1, "bad.bin")] and failed[0].error
     assert not [f for _, _, files in os.walk(f"{root}/out") for f in files]
+
+
+def test_copies_of_two_migrations_are_compared(spark, work, stores):
+    source, target = stores
+    changed = source.with_table("params", spark.createDataFrame(
+        [(R1, "lr", "2"), (R1, "new", None)], PARAMS).where("value IS NOT NULL")).with_table(
+        "tags", source.tags.where("key != 'team'"))
+    for store, name in ((source, "m1"), (changed, "m2")):
+        after = job.migrate_stores(store, target.reread(), NOTEBOOK.with_changes(migration_id=name),
+                                   all_experiments=True).target
+    found = followup.compare_copies(source, after, "m1", "m2").collect()
+    assert {tuple(r)[:6] for r in found} == {(R1, "param", "lr", "value", "1e-3", "2"),
+                                             (R1, "tag", "team", "only_first", None, None)}
+    assert followup.compare_copies(source, after, "m1", "m3").count() == 0
