@@ -111,7 +111,8 @@ class PieceTable:
         self.clear()
 
     def clear(self) -> None:
-        self.parts: dict[str, tuple[list[int], str, list[int]]] = {}
+        # Tuples of numbers, which the garbage collector need not walk through.
+        self.parts: dict[str, tuple[tuple[int, ...], str, tuple[int, ...]]] = {}
         self.rows: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = array("q")  # tokens on both sides, groups, whether the bytes differ
@@ -147,7 +148,7 @@ class PieceTable:
             counts, groups, links = self.parts[" " + word]
             if len(word) < len(piece):
                 more = self.parts[piece[len(word):]]
-                counts = [x + y for x, y in zip(counts, more[0])]
+                counts = tuple(x + y for x, y in zip(counts, more[0]))
                 groups, links = f"{groups};{more[1]}", links + more[2]
             self.rows[piece] = len(self.rows)
             self.groups.append(groups)
@@ -171,11 +172,11 @@ class PieceTable:
             a = self.a.encode(text, add_special_tokens=False).ids
         parts = list(map(self.b_bytes.__getitem__, b))
         if b"".join(parts) != data:
-            self.parts[text] = [len(a), len(b), 0, True], "", []
+            self.parts[text] = (len(a), len(b), 0, True), "", ()
             return
         groups, links = align(a, b, list(accumulate(map(self.a_sizes.__getitem__, a))),
                               list(accumulate(map(len, parts))))
-        self.parts[text] = [len(a), len(b), len(groups), False], ";".join(groups), links
+        self.parts[text] = (len(a), len(b), len(groups), False), ";".join(groups), tuple(links)
 
 
 @lru_cache(maxsize=1)
