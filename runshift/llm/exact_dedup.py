@@ -174,7 +174,9 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text", keep: str = "smallest") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged.
 
-    Rows that repeat both id and text are one document, of which one row stays.
+    Rows that repeat both id and text are one document, of which one row stays. Whole rows are
+    dealt out by text and id, and again only where an id stays with its text: a text that very
+    many rows share leaves one row for each id that stays, and Spark may split its join.
     """
     digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
     rows = docs.select(digest.alias("digest"), F.col(id_column).cast("bigint").alias("doc_id"),

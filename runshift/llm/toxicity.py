@@ -12,7 +12,7 @@ labelled sample. Scoring looks at the whole text, and each word counts once.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -56,11 +56,17 @@ def marks(found: set[str]) -> set[str]:
     return found.union(*({w[:n] + "-" for w in found if len(w) > n} for n in BEGINNINGS))
 
 
-def swapped(found: set[str]) -> list[set[str]]:
-    """The same words with one group's name at a time left out, or exchanged for each other
-    of its kind."""
-    return [found - {term} | other for term in sorted(found & _KIND.keys())
-            for other in (set(), *({o} for o in IDENTITY_TERMS[_KIND[term]] if o not in found))]
+def name_swaps(found: set[str]) -> list[tuple[set[str], set[str]]]:
+    """What the marks of these words lose and gain when one group's name at a time is left out,
+    or exchanged for each other of its kind."""
+    times = Counter(m for w in found for m in marks({w}))
+    swaps = []
+    for term in sorted(found & _KIND.keys()):
+        alone = {m for m in marks({term}) if times[m] == 1}
+        for other in (set(), *({o} for o in IDENTITY_TERMS[_KIND[term]] if o not in found)):
+            new = marks(other)
+            swaps.append((alone - new, new - times.keys()))
+    return swaps
 
 
 class _Rows:
@@ -92,30 +98,31 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit(rows: list[list[set[str]]], labels: np.ndarray, vocabulary: list[str],
-        fairness: float = 1.0, ridge: float = 0.1, steps: int = 600) -> ToxicityModel:
+def fit(own: list[list[str]], swaps: list[list[tuple[list[str], list[str]]]], labels: np.ndarray,
+        vocabulary: list[str], fairness: float = 1.0, ridge: float = 0.1,
+        steps: int = 600) -> ToxicityModel:
     """Minimise log loss + ridge + fairness x squared score changes under swapped names.
 
-    A row holds a text's marks, then those of its counterfactual versions. Without any label
-    the score is 1/11 for every text.
+    ``own`` holds each text's marks, ``swaps`` the marks that each of its counterfactual versions
+    loses and gains: the score changes by these alone. Without any label the score is 1/11 for
+    every text.
     """
     place = {w: i for i, w in enumerate(vocabulary)}
     constant = np.log((labels.sum() + 1) / ((1 - labels).sum() + 10))
 
-    def presence(sets: list[set[str]]) -> _Rows:
-        return _Rows([[place[w] for w in s if w in place] for s in sets], len(place))
+    def presence(texts: Iterable[list[str]]) -> _Rows:
+        return _Rows([[place[w] for w in text if w in place] for text in texts], len(place))
 
-    x = presence([row[0] for row in rows])
-    before = presence([row[0] for row in rows for _ in row[1:]])
-    after = presence([other for row in rows for other in row[1:]])
-    share = np.array([1 / len(row[1:]) for row in rows for _ in row[1:]])
+    x = presence(own)
+    lost, gained = (presence(swap[side] for text in swaps for swap in text) for side in (0, 1))
+    share = np.array([1 / len(text) for text in swaps for _ in text])
     weights, speed = np.zeros(len(place)), np.zeros(len(place))
     square = np.full(len(place), 1e-8)  # adaptive steps: rare and common marks converge alike
-    for _ in range(steps if len(rows) and place else 0):
+    for _ in range(steps if len(own) and place else 0):
         p = 1 / (1 + np.exp(-(x.times(weights) + constant)))
-        change = 2 * fairness * share * (before.times(weights) - after.times(weights))
+        change = 2 * fairness * share * (lost.times(weights) - gained.times(weights))
         slope = (x.back(p - labels) + ridge * weights
-                 + before.back(change) - after.back(change))
+                 + lost.back(change) - gained.back(change))
         square = 0.99 * square + 0.01 * slope ** 2
         speed = 0.9 * speed + 0.1 * slope
         weights -= 0.05 * speed / np.sqrt(square)
@@ -141,8 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "to
           sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled documents that are not held out.
 
-    Marks are counted in Spark. The driver gets the vocabulary, and for each sampled text
-    what it holds of that.
+    Marks are counted in Spark. The driver gets the vocabulary, what each sampled text holds of
+    that, and of each swapped name only what it changes.
     """
     sample = labelled_sample(docs, labels, label, held_out, sample_rows)
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -155,15 +162,21 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "to
         F.desc(surprise), "mark").limit(VOCABULARY).collect()] if 0 < toxic < n else []
     known = frozenset(vocabulary) | _KIND.keys()
 
-    @F.arrow_udf("array<array<string>>")
-    def versions(texts: pa.Array) -> pa.Array:
-        found = [words(t.as_py()) for t in texts]
-        return pa.array([[list(marks(w) & known) for w in (own, *swapped(own))]
-                         for own in found], pa.list_(pa.list_(pa.string())))
-
-    rows = sample.select("label", versions("text").alias("marks")).toPandas()
-    return fit([[set(version) for version in row] for row in rows["marks"]],
-               rows["label"].to_numpy(float), [*vocabulary, *_KIND])
+    @F.arrow_udf("array<string>")
+    def held(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(marks(words(t.as_py())) & known) for t in texts],
+                        pa.list_(pa.string()))
+
+    @F.arrow_udf("array<array<array<string>>>")
+    def changes(texts: pa.Array) -> pa.Array:
+        return pa.array([[[sorted(side & known) for side in swap]
+                          for swap in name_swaps(words(t.as_py()))] for t in texts],
+                        pa.list_(pa.list_(pa.list_(pa.string()))))
+
+    rows = sample.select("label", held("text").alias("own"), changes("text").alias("swaps")
+                         ).toPandas()
+    return fit(list(rows["own"]), list(rows["swaps"]), rows["label"].to_numpy(float),
+               [*vocabulary, *_KIND])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> Column:

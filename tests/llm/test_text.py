@@ -221,6 +221,21 @@ def test_classifiers_hold_up_on_rows_they_never_saw(spark, judged, model, label)
                              ).first()[0] <= 1
 
 
+def test_name_swaps_are_the_differences_between_whole_versions():
+    found = {"women", "womenfolk", "muslim", "muslims", "walk", "old"}
+    versions = [found - {term} | other
+                for kind in toxicity.IDENTITY_TERMS.values() for term in kind if term in found
+                for other in (set(), *({o} for o in kind if o not in found))]
+    own = toxicity.marks(found)
+    whole = [(own - toxicity.marks(v), toxicity.marks(v) - own) for v in versions]
+
+    def in_order(swaps):
+        return sorted((sorted(lost), sorted(gained)) for lost, gained in swaps)
+
+    assert in_order(toxicity.name_swaps(found)) == in_order(whole)
+    assert toxicity.name_swaps({"walk", "river"}) == toxicity.name_swaps(set()) == []
+
+
 def test_toxicity_ignores_who_is_named(judged):
     table, labels = judged
     trained = toxicity.train(table, labels, F.lit(False))
