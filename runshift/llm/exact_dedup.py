@@ -20,7 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runshift.llm.staging import saved
+
 TRIE_BYTES = 64 << 20
+#: The share of all rows from which on a text counts as common.
+COMMON_SHARE = 1e-4
 _BATCH_BYTES = 8 << 20
 
 
@@ -174,14 +178,19 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text", keep: str = "smallest") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged.
 
-    Rows that repeat both id and text are one document, of which one row stays. Whole rows are
-    dealt out by text and id, and again only where an id stays with its text: a text that very
-    many rows share leaves one row for each id that stays, and Spark may split its join.
+    Rows that repeat both id and text are one document, of which one row stays. Copies of a
+    text that more than a COMMON_SHARE of all rows hold are dropped where they are read, so no
+    task gathers them and only one of them is shuffled. There can't be more than 1 / COMMON_SHARE
+    such texts, so sending their digests to every task is safe.
     """
     digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
     rows = docs.select(digest.alias("digest"), F.col(id_column).cast("bigint").alias("doc_id"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    groups = duplicate_groups(docs, id_column, text_column, keep)
+    groups = saved(duplicate_groups(docs, id_column, text_column, keep))
+    common = groups.where(F.col("n") > docs.count() * COMMON_SHARE).select(
+        "digest", F.struct("best").alias("common"))
+    rows = rows.join(F.broadcast(common), "digest", "left").where(
+        F.col("common").isNull() | F.col("doc_id").eqNullSafe(F.col("common.best"))).drop("common")
     stays = F.col("n").isNull() | F.col("doc_id").eqNullSafe(F.col("best"))
     return (rows.join(groups, "digest", "left").where(stays)
             .dropDuplicates(["digest", "doc_id"]).select("row.*"))

@@ -28,8 +28,9 @@ def smallest_reachable(nodes: list, linked) -> dict:
     return label
 
 
-@pytest.mark.parametrize("keep", ["smallest", "largest"])
-def test_exact_duplicates(spark, keep):
+@pytest.mark.parametrize("keep, common", [("smallest", 1e-4), ("largest", 1e-4), ("largest", 1)])
+def test_exact_duplicates(spark, keep, common, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COMMON_SHARE", common)
     table = docs(spark)
     groups = defaultdict(list)
     for r in table.collect():
