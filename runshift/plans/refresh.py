@@ -1,12 +1,11 @@
 """Bringing an earlier migration up to date with a source that has changed since.
 
-New runs are added and changed copies are replaced under the ids they already have. The
-outcome is a new version of the target tables to write to an empty store.
+New runs are added and changed copies are replaced under the ids they already have.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +15,12 @@ from runshift.operators.outcomes import successful
 from runshift.operators.selection import select_experiments
 from runshift.operators.transform import files_by_run
 from runshift.options import MigrationOptions
+from runshift.plans.changes import change_tables
 from runshift.plans.migrate import MigrationPlan, plan_migration
 from runshift.plans.verify import CHILDREN, different_rows, hashed_files
 from runshift.sources.store import Store
 
 
-@dataclass(frozen=True)
-class Refreshed:
-    """``changes``: what became of each run that can be copied today. ``tables``: the target
-    after the refresh, for :func:`runshift.plans.followup.write_tables`."""
-
-    changes: DataFrame
-    tables: dict[str, DataFrame]
-
-
 def run_changes(source: Store, target: Store, plan: MigrationPlan) -> DataFrame:
     """Per run that ``plan`` copies: ``change`` is 'added' if the target lacks it, 'updated' if
     its copy differs from what would be written now, else 'unchanged'; ``metrics_changed``
@@ -65,13 +56,13 @@ def run_changes(source: Store, target: Store, plan: MigrationPlan) -> DataFrame:
 
 
 def refresh_migration(source: Store, target: Store, options: MigrationOptions,
-                      **selector) -> Refreshed:
+                      **selector) -> DataFrame:
     """Add the runs that migration ``options.migration_id`` has not copied yet, and renew the
     copies whose run has changed.
 
     Runs that the migration did not make stay as they are, and so does the copy of a run that
-    could not be copied today. ``selector`` is one of :func:`select_experiments`. Nothing is
-    written to either store.
+    could not be copied today. ``selector`` is one of :func:`select_experiments`. Returns what
+    became of each run (:func:`run_changes`).
     """
     selected = select_experiments(source.experiments, **selector)
     plan = plan_migration(source, target.experiments, selected, options,
@@ -86,11 +77,6 @@ def refresh_migration(source: Store, target: Store, options: MigrationOptions,
             source.artifacts, todo.select(F.col("source_run_id").alias("run_id")), "left_semi"))
     rows = replace(plan, outcomes=plan.outcomes.join(
         todo.select("source_run_id"), "source_run_id", "left_semi")).target_rows(source)
-    missing = rows.pop("experiments").join(target.experiments, "experiment_id", "left_anti")
-    tables = {"experiments": target.experiments.unionByName(missing), "artifacts": target.artifacts}
-    for logical, added in rows.items():
-        old = target.table(logical)
-        kept = (files_by_run(old, replaced, "left_anti") if logical == "artifacts"
-                else old.join(replaced, "run_id", "left_anti"))
-        tables[logical] = kept.unionByName(added)
-    return Refreshed(changes, tables)
+    rows["experiments"] = rows["experiments"].join(target.experiments, "experiment_id", "left_anti")
+    change_tables(target, {t: replaced for t in rows if t != "experiments"}, rows)
+    return changes

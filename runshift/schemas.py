@@ -63,6 +63,11 @@ RUN_OUTCOMES = _struct(
 )
 #: The record of attempts that a target keeps beside its tables.
 MIGRATIONS = _struct(("migration_id", S), ("job", S), ("attempt", L), ("finished", B))
+#: Where the tables of a store lie that was changed in place; each change is numbered.
+TABLE_PLACES = _struct(("change", L), ("table_name", S), ("places", T.ArrayType(S)))
+#: Records that were left out so that their run could be copied.
+QUARANTINE = _struct(("migration_id", S), ("source_run_id", S), ("kind", S), ("key", S),
+                     ("step", L), ("logged_at", L))
 SUMMARY = _struct(
     ("experiment_name", S), ("source_experiment_id", S), ("target_experiment_id", S),
     ("total_runs", L), ("successful_runs", L), ("failed_runs", L),

@@ -9,7 +9,9 @@ scheme before anything is read.
 Each store has six logical tables. Their physical names default to ``experiments``,
 ``runs``, ``run_tags``, ``run_params``, ``metric_log`` and ``artifact_files`` and may carry a
 prefix, so that two stores can share one folder or one database schema. In a folder,
-table ``t`` lives at ``<root>/<t>.parquet`` (a file or a directory of files).
+table ``t`` lives at ``<root>/<t>.parquet`` (a file or a directory of files). A table that was
+changed in place (:mod:`runshift.plans.changes`) consists of the files and folders that the
+store's table ``table_places`` lists.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from runshift.schemas import TABLE_SCHEMAS
+from runshift.schemas import TABLE_PLACES, TABLE_SCHEMAS
 
 LOGICAL_TABLES = tuple(TABLE_SCHEMAS)
 
@@ -46,6 +48,8 @@ CLUSTER_SCHEMES = (*FILE_SCHEMES, "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss"
 RUN_ID_DIGITS = "0123456789abcdef"
 #: Database schemes, with the JDBC sub-protocol each maps to.
 DATABASE_SCHEMES = {"postgresql": "postgresql", "mysql": "mysql", "sqlite": "sqlite"}
+#: The table beside a store's own ones that lists where changed tables lie.
+PLACES_TABLE = "table_places"
 
 
 class UnsupportedStoreError(ValueError):
@@ -132,8 +136,9 @@ class Store:
         schema = TABLE_SCHEMAS[logical]
         if logical not in self.tables:
             return self.spark.createDataFrame([], schema)
-        return _read_table(self.spark, self.address, schema, self.table_names[logical],
-                           missing_as_empty, self.jdbc_properties)
+        physical = self.table_names[logical]
+        return _read_table(self.spark, self.address, schema, physical, missing_as_empty,
+                           self.jdbc_properties, table_places(self).get(physical))
 
     def with_table(self, logical: str, rows: DataFrame) -> Store:
         """The same store with other rows for one table."""
@@ -174,12 +179,13 @@ _MISSING_TABLE = re.compile(r"(does not exist|not found|no such table|unknown ta
 
 
 def _read_table(spark: SparkSession, address: StoreAddress, schema: T.StructType, physical: str,
-                missing_as_empty: bool, jdbc_properties: dict[str, str]) -> DataFrame:
+                missing_as_empty: bool, jdbc_properties: dict[str, str],
+                places: Sequence[str] | None = None) -> DataFrame:
     where = f"{address.location} table {physical}"
     if address.kind == "parquet":
-        path = f"{address.location}/{physical}.parquet"
+        paths = [f"{address.location}/{p}" for p in places or [f"{physical}.parquet"]]
         try:
-            df = spark.read.parquet(path)
+            df = spark.read.parquet(*paths)
         except AnalysisException as err:
             if missing_as_empty and _is_missing_path(err):
                 return spark.createDataFrame([], schema)
@@ -225,6 +231,17 @@ def read_store(spark: SparkSession, uri: str | StoreAddress, table_prefix: str =
     return store
 
 
+def table_places(store: Store) -> dict[str, list[str]]:
+    """Per table that was changed in place: the files and folders below the store's root that it
+    consists of now. Appends go to the last one."""
+    if store.address.kind != "parquet":
+        return {}
+    changes = _read_table(store.spark, store.address, TABLE_PLACES,
+                          store.address.table_prefix + PLACES_TABLE, True, {})
+    return {r.table_name: r.places for r in changes.groupBy("table_name").agg(
+        F.max_by("places", "change").alias("places")).collect()}
+
+
 def append_table(store: Store, logical: str, rows: DataFrame) -> None:
     """Append rows to one table of a store. Nothing existing is updated or deleted."""
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[logical].fields])
@@ -233,7 +250,8 @@ def append_table(store: Store, logical: str, rows: DataFrame) -> None:
 
 def _append(store: Store, physical: str, rows: DataFrame) -> None:
     if store.address.kind == "parquet":
-        rows.write.mode("append").parquet(f"{store.address.location}/{physical}.parquet")
+        place = table_places(store).get(physical, [f"{physical}.parquet"])[-1]
+        rows.write.mode("append").parquet(f"{store.address.location}/{place}")
     else:
         rows.write.jdbc(store.address.location, physical, mode="append",
                         properties=dict(store.jdbc_properties))
@@ -241,8 +259,9 @@ def _append(store: Store, physical: str, rows: DataFrame) -> None:
 
 def read_rows(store: Store, name: str, schema: T.StructType) -> DataFrame:
     """A table that lies beside a store's own ones, empty if nothing was ever appended."""
-    return _read_table(store.spark, store.address, schema, store.address.table_prefix + name, True,
-                       store.jdbc_properties)
+    physical = store.address.table_prefix + name
+    return _read_table(store.spark, store.address, schema, physical, True, store.jdbc_properties,
+                       table_places(store).get(physical))
 
 
 def append_rows(store: Store, name: str, rows: DataFrame) -> None:

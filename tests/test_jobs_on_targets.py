@@ -148,11 +148,12 @@ def test_preview_links_and_undo(stores, spark, work):
     assert [tuple(r) for r in links] == [(new_id(GOOD, "m2"), "sys.parentRunId", new_id(R1, "m2"))]
 
     left = again.target.reread()
-    for migration in ("m2", "m1"):
-        undone = followup.undo_migration(source, left, migration)
-        for table, rows in undone.tables.items():
-            left = left.with_table(table, rows)
-    assert {t: sorted(map(str, left.table(t).collect())) for t in TABLES} == start
+    for migration in ("m2", "m1", "m1"):
+        left = followup.undo_migration(source, left, migration)
+    assert contents(left) == start
+    migrate_stores(source, left, NOTEBOOK, all_experiments=True)  # and it can be done again
+    assert {r.run_id for r in left.reread_table("runs").collect()} == {
+        "e" * 32, new_id(R1), new_id(GOOD)}
 
 
 def test_refresh_ends_like_a_full_migration(stores, spark, work):
@@ -164,11 +165,9 @@ def test_refresh_ends_like_a_full_migration(stores, spark, work):
     first = migrate_stores(early, target, NOTEBOOK, all_experiments=True).target
     later = NOTEBOOK.with_changes(migrated_at=NOTEBOOK.migrated_at + 1)
     now = refresh_migration(source, first, later, all_experiments=True)
-    assert {(r.source_run_id, r.change, r.metrics_changed) for r in now.changes.collect()} == {
+    assert {(r.source_run_id, r.change, r.metrics_changed) for r in now.collect()} == {
         (R1, "updated", 1), (GOOD, "added", 0)}
-    left = first
-    for table, rows in now.tables.items():
-        left = left.with_table(table, rows)
+    left = first.reread()
 
     tiny_target(spark, f"{work}/whole")
     whole = read_store(spark, f"{work}/whole", "target_", missing_as_empty=True)
@@ -177,14 +176,14 @@ def test_refresh_ends_like_a_full_migration(stores, spark, work):
         assert sorted(map(str, left.table(table).collect())) == sorted(
             map(str, full.table(table).collect())), table
     again = refresh_migration(source, left, later, all_experiments=True)
-    assert {r.change for r in again.changes.collect()} == {"unchanged"}
+    assert {r.change for r in again.collect()} == {"unchanged"}
 
     # R1 can't be copied any more: its copy stays.
     broken = source.with_table("params", source.params.withColumn(
         "value", F.when(F.col("run_id") != R1, F.col("value"))))
     kept = refresh_migration(broken, left, later, all_experiments=True)
-    assert [r.source_run_id for r in kept.changes.collect()] == [GOOD]
-    assert kept.tables["runs"].where(F.col("run_id") == new_id(R1)).count() == 1
+    assert [r.source_run_id for r in kept.collect()] == [GOOD]
+    assert left.reread_table("runs").where(F.col("run_id") == new_id(R1)).count() == 1
 
 
 def test_lookalikes_are_whole_words(stores, spark):
