@@ -95,6 +95,25 @@ def test_trees_are_listed_in_rounds(spark, work, entries):
     assert len(found) == len(names) and {r.path for r in found} == names
 
 
+def test_waiting_files_leave_no_folders_behind(work, stores):
+    source, target = stores
+    root = work.replace("file:", "", 1)
+    os.makedirs(f"{root}/src/{R1}/deep")
+    for name in ("deep/good.txt", "top.txt"):
+        with open(f"{root}/src/{R1}/{name}", "wb") as file:
+            file.write(name.encode())
+    from pyspark.sql import functions as F
+    placed = source.with_table("runs", source.runs.withColumn(
+        "artifact_uri", F.concat(F.lit(f"{root}/src/"), "run_id")))
+    into = target.with_table("experiments", target.experiments.withColumn(
+        "artifact_location", F.lit(f"{root}/out/0")))
+    migrate_artifact_trees(placed, into, NOTEBOOK.with_changes(artifact_root=f"{root}/out"),
+                           all_experiments=True)
+    seen = {os.path.basename(folder): sorted(files) for folder, _, files in os.walk(f"{root}/out/0")}
+    assert seen.pop("deep") == ["good.txt"] and seen.pop("0") == seen.pop(".incoming") == []
+    assert list(seen.values()) == [["top.txt"]]
+
+
 @pytest.mark.parametrize("preset,runs", [("notebook", 2), ("script", 1)])
 def test_a_file_that_breaks_half_way_leaves_out_its_run(spark, work, stores, preset, runs):
     """A process's memory can be opened as a file and fails when it is read: made up for the test."""
