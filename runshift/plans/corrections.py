@@ -128,7 +128,7 @@ def salvage_failed_runs(source: Store, target: Store, options: MigrationOptions,
     whole = (source.with_table("experiments", named).with_table("runs", runs)
              .with_table("params", source.params.where("value IS NOT NULL"))
              .with_table("metrics", source.metrics.where("value IS NOT NULL")))
-    latest = latest_metrics(whole.metrics.join(runs.select("run_id"), "run_id", "left_semi"))
+    latest = latest_metrics(whole.metrics).join(runs.select("run_id"), "run_id", "left_semi")
     plan = plan_migration(whole, target.experiments, named, options, latest=latest.checkpoint(),
                           only_selected_children=True)
     plan = replace(plan, classified=plan.classified.checkpoint(), outcomes=plan.outcomes.checkpoint())

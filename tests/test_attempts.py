@@ -114,6 +114,20 @@ def test_waiting_files_leave_no_folders_behind(work, stores):
     assert list(seen.values()) == [["top.txt"]]
 
 
+def test_a_log_is_reduced_before_it_is_matched_with_runs(spark, stores):
+    source, target = stores
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if there were too many runs to send them to every task
+    try:
+        latest = job.plan_migration(source, target.experiments, source.experiments, NOTEBOOK,
+                                    only_selected_children=True).latest
+        steps = latest._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert steps.index("LeftSemi") < steps.index("Aggregate")
+
+
 @pytest.mark.parametrize("preset,runs", [("notebook", 2), ("script", 1)])
 def test_a_file_that_breaks_half_way_leaves_out_its_run(spark, work, stores, preset, runs):
     """A process's memory can be opened as a file and fails when it is read: made up for the test."""
