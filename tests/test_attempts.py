@@ -95,6 +95,12 @@ def test_trees_are_listed_in_rounds(spark, work, entries):
     assert len(found) == len(names) and {r.path for r in found} == names
 
 
+def test_trees_with_short_names_are_spread_over_tasks(spark, work):
+    roots = spark.createDataFrame([(r, f"{work}/{r}") for r in (R1, R2, R3)],
+                                  "run_id string, root string")
+    assert artifact_tree.list_artifact_files(roots).rdd.getNumPartitions() > 1
+
+
 def test_waiting_files_leave_no_folders_behind(work, stores):
     source, target = stores
     root = work.replace("file:", "", 1)
