@@ -1,221 +1,86 @@
 """Migrating a store that is still in use: runs and their records arrive in any order.
 
-All five tables of runs are streamed. What arrives is kept in Spark's state store under its
-run id until the run is there and can be copied; then it is released. So a micro-batch costs
-what has arrived and what that sets free, however large the store has grown. Records that
-arrive after their run are released at once.
-
-A run can be copied while it has a status, no NULL param, and no metric whose latest value is
-NULL. Later records may change that either way: the run is then taken back out, or comes in.
-
-Released records lie under ``<folder>/released`` and the bytes of released files under
-``<folder>/files``, by micro-batch, so a replayed batch replaces what it wrote. Records whose
-run never arrives stay in the state. :func:`publish` writes the target as one full migration
-would have left it, to an empty store.
+All five tables of runs are streamed. A micro-batch only saves what has arrived, under its number,
+so a replayed one replaces what it wrote, and its cost doesn't depend on how large the store has
+grown. Of the metric log, Spark's state keeps the latest point for each run and key.
+
+Whether a run can be copied depends on records that may arrive before or after it: it needs a
+status, no NULL param, and no metric whose latest value is NULL. So runs are judged when the
+target is published, all at once, by the joins of a full migration. A run whose later records
+spoil it is then left out, one that they mend comes in, and records whose run never arrived stay
+behind. :func:`publish` writes the target as one full migration would have left it, to an empty
+store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+import uuid
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from runshift.functions.paths import is_unreadable
-from runshift.operators.selection import select_all
-from runshift.operators.tags import scrub_tags
 from runshift.operators.transform import run_records
 from runshift.options import MigrationOptions
 from runshift.plans.followup import write_tables
-from runshift.plans.migrate import plan_migration
-from runshift.schemas import ARTIFACTS, METRICS, RUNS, TABLE_SCHEMAS
+from runshift.plans.migrate import stage_plan
+from runshift.schemas import TABLE_SCHEMAS
+from runshift.sources.marked import exists
 from runshift.sources.store import Store
-from runshift.streaming.metrics import start_latest_metrics
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Records that a task holds before it hands them to the state store.
-CHUNK = 1_000
-
-_RUN_FIELDS = [f for f in RUNS if f.name != "run_id"]
-_RUN = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _RUN_FIELDS)
-_RUN_STRUCT = f"struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in _RUN_FIELDS)}>"
-_RECORD = "kind string, key string, text string, number double, step bigint, logged_at bigint"
-_run = Row(*[f.name for f in _RUN_FIELDS])
-_released = Row("run_id", "kind", "key", "text", "number", "step", "logged_at", "run")
-_RELEASED = f"run_id string, {_RECORD}, run {_RUN_STRUCT}"
-
-
-def _rank(point: tuple) -> tuple:
-    """Orders points as Spark does: NULL lowest, NaN highest."""
-    return tuple((x is not None, x != x, 0 if x is None or x != x else x) for x in point)
-
-
-class RunState(StatefulProcessor):
-    """What has arrived for one run, and whether its copy is in."""
-
-    def __init__(self, artifacts_fail_runs: bool):
-        self.artifacts_fail_runs = artifacts_fail_runs
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.run = handle.getValueState("run", _RUN)
-        self.faults = handle.getValueState(
-            "faults", "never boolean, null_metrics bigint, copied boolean")
-        self.latest = handle.getMapState("latest", "key string",
-                                         "step bigint, logged_at bigint, value double")
-        self.waiting = handle.getListState("waiting", _RECORD)
-
-    def _newer(self, row: Row) -> int | None:
-        """Keep the point if it is its key's latest: by how much that changes the number of keys
-        whose latest value is NULL. None if it isn't."""
-        point, before = (row.step, row.logged_at, row.number), self.latest.getValue((row.key,))
-        if before is not None and _rank(point) <= _rank(tuple(before)):
-            return None
-        self.latest.updateValue((row.key,), point)
-        return int(row.number is None) - int(before is not None and before[2] is None)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        never, null_metrics, copied = (self.faults.get() if self.faults.exists()
-                                       else (False, 0, False))
-        arrived, chunk = None, []
-        for row in rows:
-            if row.kind == "runs":
-                arrived = tuple(row.run[f.name] for f in _RUN_FIELDS)
-                continue
-            if row.kind == "metrics":
-                change = self._newer(row)
-                if change is None:
-                    continue
-                null_metrics += change
-            elif row.bad and (row.kind == "params" or self.artifacts_fail_runs):
-                never = True
-            chunk.append((row.kind, row.key, row.text, row.number, row.step, row.logged_at))
-            if len(chunk) == CHUNK:
-                self.waiting.appendList(chunk)
-                chunk = []
-        if chunk:
-            self.waiting.appendList(chunk)
-        if arrived:
-            self.run.update(arrived)
-        run = arrived or (self.run.get() if self.run.exists() else None)
-        good = run is not None and run[1] is not None and not never and not null_metrics
-        self.faults.update((never, null_metrics, good))
-        if good != copied or good and arrived:
-            yield _released(key[0], "runs", *[None] * 5, _run(*run) if good else None)
-        if good and self.waiting.exists():
-            for record in self.waiting.get():
-                yield _released(key[0], *record, None)
-            self.waiting.clear()
-
-    def close(self) -> None:
-        pass
-
-
-def _records(streams: dict[str, DataFrame], options: MigrationOptions) -> DataFrame:
-    """The rows of all streams in one shape; of a file only the place of its row."""
-    text, number, whole = (F.lit(None).cast(t) for t in ("string", "double", "bigint"))
-
-    def record(kind: str, key=text, text=text, number=number, step=whole, logged_at=whole,
-               run=F.lit(None).cast(_RUN_STRUCT),
-               bad=F.lit(False)) -> DataFrame:
-        rows = scrub_tags(streams[kind], options.drop_tags) if kind == "tags" else streams[kind]
-        return rows.where("run_id IS NOT NULL").select(
-            "run_id", F.lit(kind).alias("kind"), key.alias("key"), text.alias("text"),
-            number.alias("number"), step.alias("step"), logged_at.alias("logged_at"),
-            run.alias("run"), bad.alias("bad"))
-
-    key, value = F.col("key"), F.col("value")
-    parts = [record("runs", run=F.struct(*[f.name for f in _RUN_FIELDS])),
-             record("tags", key, value),
-             record("params", key, value, bad=value.isNull()),
-             record("metrics", key, number=value, step=F.col("step"), logged_at=F.col("logged_at"))]
-    if not options.only_runs:
-        parts.append(record("artifacts", F.col("path"), F.col("_metadata.file_path"),
-                            bad=is_unreadable(F.col("path"), F.col("content"))))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union
-
-
-def start_releasing(streams: dict[str, DataFrame], options: MigrationOptions, folder: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Start the query over streams of runs, tags, params, metrics and artifacts.
-
-    The artifact stream must come from Parquet files that stay where they are: a file's bytes
-    are read from there once its run is copied, and never enter the state.
-    """
-    spark = streams["runs"].sparkSession
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        released = f"{folder}/released/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(released)
-        files = session.read.schema(_RELEASED).parquet(released).where("kind = 'artifacts'")
-        places = [unquote(r.text) for r in files.select("text").distinct().collect()]
-        if places:
-            session.read.schema(ARTIFACTS).parquet(*places).join(
-                files.select("run_id", F.col("key").alias("path")), ["run_id", "path"],
-                "left_semi").write.mode("overwrite").parquet(f"{folder}/files/batch_id={batch_id}")
-
-    changes = _records(streams, options).groupBy("run_id").transformWithState(
-        RunState(options.artifacts_fail_runs), _RELEASED, "Update", "None")
-    writer = (changes.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # a query takes its own copy of the settings
-    try:
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+from runshift.streaming.metrics import read_latest_metrics, start_latest_metrics
 
 
-def migrate_arrived(streams: dict[str, DataFrame], options: MigrationOptions, folder: str) -> None:
-    """Take in all that has arrived, and stop. The next call goes on from there.
+def start_saving(stream: DataFrame, checkpoint: str, output: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the query that saves each micro-batch of one table below ``output``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    The metric log is first reduced to changed latest points, inside each task that reads it, so
-    that a run with a very long history brings few rows to its state.
-    """
-    spark = streams["runs"].sparkSession
-    start_latest_metrics(streams["metrics"], f"{folder}/metrics-checkpoint",
-                         f"{folder}/metrics").awaitTermination()
-    points = spark.readStream.schema(METRICS).parquet(f"{folder}/metrics/updates")
-    start_releasing({**streams, "metrics": points}, options, folder).awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def released_store(source: Store, folder: str) -> Store:
-    """The released records, as a store that holds only runs whose copy is in. Experiments are
-    the source's."""
+def migrate_arrived(streams: dict[str, DataFrame], options: MigrationOptions, folder: str) -> None:
+    """Take in all that has arrived, and stop. The next call goes on from there."""
+    queries = [start_latest_metrics(streams["metrics"], f"{folder}/checkpoints/metrics",
+                                    f"{folder}/metrics")]
+    for logical in ("runs", "tags", "params", *([] if options.only_runs else ["artifacts"])):
+        queries.append(start_saving(streams[logical], f"{folder}/checkpoints/{logical}",
+                                    f"{folder}/arrived/{logical}"))
+    for query in queries:
+        query.awaitTermination()
+
+
+def arrived_store(source: Store, folder: str) -> Store:
+    """All that has arrived by now, as a store. Of a run that arrived more than once its last row
+    counts, and of the metric log the latest points. Experiments are the source's."""
     spark = source.spark
-    rows = spark.read.schema(f"{_RELEASED}, batch_id bigint").parquet(f"{folder}/released")
-    runs = (rows.where("kind = 'runs'").groupBy("run_id")
-            .agg(F.max_by(F.struct("run"), "batch_id").alias("last"))
-            .where("last.run IS NOT NULL").select("run_id", "last.run.*"))
-
-    def children(kind: str, *columns: str) -> DataFrame:
-        return rows.where(F.col("kind") == kind).selectExpr("run_id", "key", *columns)
-
-    files = (spark.read.schema(ARTIFACTS).parquet(f"{folder}/files")
-             if not rows.where("kind = 'artifacts'").isEmpty() else
-             spark.createDataFrame([], ARTIFACTS))
-    tables = {"runs": runs, "tags": children("tags", "text AS value"),
-              "params": children("params", "text AS value"),
-              "metrics": children("metrics", "number AS value", "step", "logged_at"),
-              "artifacts": files.select(ARTIFACTS.names)}
-    for logical, table in tables.items():
-        source = source.with_table(logical, table)
-    return source
+    for logical in ("runs", "tags", "params", "artifacts"):
+        schema, path = TABLE_SCHEMAS[logical], f"{folder}/arrived/{logical}"
+        if not exists(spark, path):
+            rows = spark.createDataFrame([], schema)
+        elif logical == "runs":
+            rows = (spark.read.parquet(path).groupBy("run_id")
+                    .agg(F.max_by(F.struct(*schema.names[1:]), "batch_id").alias("last"))
+                    .select("run_id", "last.*"))
+        else:
+            rows = spark.read.parquet(path).select(schema.names)
+        source = source.with_table(logical, rows)
+    if exists(spark, f"{folder}/metrics/updates"):
+        latest = read_latest_metrics(spark, f"{folder}/metrics")
+    else:
+        latest = spark.createDataFrame([], TABLE_SCHEMAS["metrics"])
+    return source.with_table("metrics", latest)
 
 
 def publish(source: Store, target: Store, options: MigrationOptions, folder: str,
             into: Store) -> Store:
-    """Write ``target`` with all copies that are in by now to the empty store ``into``."""
-    now = released_store(source, folder)
-    new = plan_migration(now, target.experiments, select_all(now.experiments),
-                         options).target_rows(now)
+    """Write ``target`` with the copies of all runs that can be copied by now to the empty store
+    ``into``."""
+    now = arrived_store(source, folder)
+    plan = stage_plan(source.spark, now, target.experiments, options,
+                      f"{folder}/plans/{uuid.uuid4().hex}", all_experiments=True)
+    new = plan.target_rows(now)
     write_tables({t: target.table(t).unionByName(new[t]) if t in new else target.table(t)
                   for t in TABLE_SCHEMAS}, into)
     return into.reread()
@@ -232,5 +97,4 @@ def copied_records(before: Store, after: Store) -> DataFrame:
         "_files")
 
 
-__all__ = ["RunState", "copied_records", "migrate_arrived", "publish",
-           "released_store", "start_releasing"]
+__all__ = ["arrived_store", "copied_records", "migrate_arrived", "publish", "start_saving"]

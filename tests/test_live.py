@@ -81,3 +81,20 @@ def test_runs_go_out_and_come_in_as_records_change_them(arrive):
     assert set(back) == {new_id(R1)}
     copy = back[new_id(R1)]
     assert (copy.tags, copy.metrics, copy.files) == ({"a": "1", "b": "2"}, {"loss": 0.2}, 0)
+
+
+def test_a_run_that_arrives_again_counts_as_it_is_then(arrive):
+    assert arrive(runs=[run(R1, status=None), run(R2)]).keys() == {new_id(R2)}
+    again = arrive(runs=[run(R1), run(R2, status="FAILED")])
+    assert {k: r.status for k, r in again.items()} == {new_id(R1): "FINISHED", new_id(R2): "FAILED"}
+
+
+def test_arrivals_are_saved_without_state(spark, work):
+    """A state for each run would make a large store's arrival too slow."""
+    spark.createDataFrame([run(R1), run(R2)], TABLE_SCHEMAS["runs"]).write.parquet(
+        f"{work}/in/runs.parquet")
+    query = live.start_saving(stream_table(spark, f"{work}/in", "runs", TABLE_SCHEMAS["runs"]),
+                              f"{work}/checkpoint", f"{work}/out")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert spark.read.parquet(f"{work}/out").count() == 2
