@@ -289,3 +289,11 @@ def test_relations_keep_their_declared_schemas(spark, tiny):
     for df, declared in ((plan.experiment_map, EXPERIMENT_MAP), (plan.run_map, RUN_MAP),
                          (plan.run_outcomes(), RUN_OUTCOMES), (plan.summary(), SUMMARY)):
         assert shape(df) == [(f.name, f.dataType) for f in declared.fields]
+
+
+def test_latest_metrics_deals_out_the_log_before_sorting_it(spark):
+    plan = latest_metrics(spark.createDataFrame([("r", "k", 1.0, 1, 1)], METRICS)) \
+        ._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "REBALANCE_PARTITIONS_BY_COL" in line)
+    assert dealt > max(i for i, line in enumerate(lines) if "Sort [" in line)
