@@ -28,6 +28,13 @@ from runshift.sources.store import Store, read_rows
 QUARANTINE_TABLE = "quarantine"
 
 
+def distinct_points(metrics: DataFrame) -> DataFrame:
+    """Equal points once. They are hardly ever equal, so they are dealt out before a task looks for
+    equal ones: looking earlier would hold all points of a file in memory and save nothing."""
+    return metrics.select(METRICS.names).hint(
+        "rebalance", "run_id", "key", "step", "logged_at").distinct()
+
+
 def restore_metric_history(source: Store, target: Store, options: MigrationOptions) -> Store:
     """Put all points of the source's metric log in place of the single values that migration
     ``options.migration_id`` wrote at ``options.migrated_at``.
@@ -38,7 +45,7 @@ def restore_metric_history(source: Store, target: Store, options: MigrationOptio
     copied = source.runs.select(F.col("run_id").alias("source_run_id"), run_id_for(
         options.migration_id, F.col("run_id")).alias("target_run_id")).join(
         target.runs.select(F.col("run_id").alias("target_run_id")), "target_run_id", "left_semi")
-    history = rekey(source.metrics.where("value IS NOT NULL"), copied).select(METRICS.names).distinct()
+    history = distinct_points(rekey(source.metrics.where("value IS NOT NULL"), copied))
     there = target.metrics.join(copied.select(F.col("target_run_id").alias("run_id")), "run_id",
                                 "left_semi").select(METRICS.names)
     single = (F.col("step") == 0) & (F.col("logged_at") == options.migrated_at)

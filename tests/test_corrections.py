@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runshift.options import MigrationOptions
 from runshift.plans import changes, corrections
 from runshift.plans.migrate import StoreKeyError, migrate_stores
+from runshift.schemas import METRICS
 from runshift.sources.store import append_table, read_store
 from tests.stores import R1, R2, R3, R4, open_tiny, tiny_source, tiny_target
 
@@ -142,3 +143,13 @@ def test_a_changed_store_can_be_moved(spark, migrated, work):
     rows = contents(target)["runs"]
     assert len(rows) == 1
     assert contents(read_store(spark, work, "target_", missing_as_empty=True))["runs"] == rows
+
+
+def test_points_are_dealt_out_before_equal_ones_are_sought(spark):
+    points = spark.createDataFrame([("r", "k", v, 1, 1) for v in (0.0, -0.0, float("nan"),
+                                                                 float("nan"), 2.0)], METRICS)
+    found = corrections.distinct_points(points)
+    assert found.count() == 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
