@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import hashlib
 import math
 
@@ -124,7 +123,7 @@ def test_outcome_stage_order_and_presets(spark, tiny):
 def test_unreadable_artifact_fails_run_only_under_script_preset(spark, tiny):
     source, target = tiny
     bad = spark.createDataFrame([(R1, "../outside.txt", b"x")], ARTIFACTS)
-    source = dataclasses.replace(source, artifacts=source.artifacts.union(bad))
+    source = source.with_table("artifacts", source.artifacts.union(bad))
     selected = selection.select_all(source.experiments)
     note = plan_migration(source, target.experiments, selected, OPTIONS)
     script = plan_migration(source, target.experiments, selected,
@@ -253,8 +252,8 @@ def test_store_key_check_finds_repeats(spark):
               ("artifacts", ARTIFACTS))}
     names = {"experiments": "experiments", "runs": "runs", "tags": "run_tags",
              "params": "run_params", "metrics": "metric_log", "artifacts": "artifact_files"}
-    store = Store(spark, StoreAddress("parquet", "/nowhere"), experiments=exps,
-                  table_names=names, **empty)
+    store = Store(spark, StoreAddress("parquet", "/nowhere"), table_names=names,
+                  opened={"experiments": exps, **empty})
     got = {(r.key_columns, tuple(r.key_value), r.occurrences)
            for r in audit.store_key_check({"source": store}).collect()}
     assert got == {("experiment_id", ("1",), 2), ("name", ("a",), 2)}

@@ -127,13 +127,13 @@ def test_outcomes_match_the_stage_rules(spark, seed):
     exps = [("1", "one", "l", "active"), ("2", "two", "l", "deleted")]
     names = {"experiments": "experiments", "runs": "runs", "tags": "run_tags",
              "params": "run_params", "metrics": "metric_log", "artifacts": "artifact_files"}
-    store = Store(spark, StoreAddress("parquet", "/nowhere"),
-                  experiments=spark.createDataFrame(exps, EXPERIMENTS),
-                  runs=spark.createDataFrame(runs, RUNS),
-                  tags=spark.createDataFrame([], TAGS),
-                  params=spark.createDataFrame(params, PARAMS),
-                  metrics=spark.createDataFrame(metrics, METRICS),
-                  artifacts=spark.createDataFrame(files, ARTIFACTS), table_names=names)
+    store = Store(spark, StoreAddress("parquet", "/nowhere"), table_names=names, opened={
+        "experiments": spark.createDataFrame(exps, EXPERIMENTS),
+        "runs": spark.createDataFrame(runs, RUNS),
+        "tags": spark.createDataFrame([], TAGS),
+        "params": spark.createDataFrame(params, PARAMS),
+        "metrics": spark.createDataFrame(metrics, METRICS),
+        "artifacts": spark.createDataFrame(files, ARTIFACTS)})
     target = spark.createDataFrame([], EXPERIMENTS)
     latest = brute_latest(metrics)
     for options in (MigrationOptions.notebook("m", 1, "file:/t"),
