@@ -101,6 +101,23 @@ def aligned_slowly(text: str, a: Tokenizer, b) -> tuple | None:
     return len(left), len(right), groups, links
 
 
+def test_alignment_reads_each_text_once(spark):
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    read_rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read_rows.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame([(1, "made-up words"), (2, "more, and more")],
+                                  "doc_id long, text string").mapInArrow(
+        counted, "doc_id long, text string")
+    assert token_alignment.align_tokenizers(table, read("byte_bpe_50k.json"), model).count() == 2
+    assert read_rows.value == 2
+
+
 @pytest.mark.parametrize("hot_pairs", [1 << 20, 30])
 def test_alignment_equals_comparing_all_ranges(spark, hot_pairs, monkeypatch):
     definition = read("byte_bpe_50k.json")
