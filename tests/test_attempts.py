@@ -168,3 +168,6 @@ def test_copies_of_two_migrations_are_compared(spark, work, stores):
     assert {tuple(r)[:6] for r in found} == {(R1, "param", "lr", "value", "1e-3", "2"),
                                              (R1, "tag", "team", "only_first", None, None)}
     assert followup.compare_copies(source, after, "m1", "m3").count() == 0
+    plan = followup.compare_copies(source, after, "m1", "m2")._jdf.queryExecution().executedPlan()
+    gathered, joined = plan.toString().split("REPARTITION_BY_COL")
+    assert "Aggregate" in gathered and "max(CASE" not in joined
