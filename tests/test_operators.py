@@ -259,6 +259,18 @@ def test_store_key_check_finds_repeats(spark):
     assert got == {("experiment_id", ("1",), 2), ("name", ("a",), 2)}
 
 
+def test_hashes_tell_whether_a_key_may_be_repeated(spark, tiny):
+    source, target = tiny
+    stores = {"source": source, "target": target}
+    assert not audit.may_repeat_keys(stores)
+    files = spark.createDataFrame([(R1, "a", b"1"), (R1, "a", None), (R2, "a", b"1")], ARTIFACTS)
+    twice = {**stores, "target": target.with_table("artifacts", files)}
+    assert audit.may_repeat_keys(twice) and not audit.may_repeat_keys(twice, with_artifacts=False)
+    nameless = spark.createDataFrame([(None, "k", "v"), (None, "k", "w")],
+                                     "run_id string, key string, value string")
+    assert audit.may_repeat_keys({"source": source.with_table("tags", nameless)})
+
+
 def test_pipeline_entry_points(spark, tiny):
     from runshift.plans.migrate import migrate_experiments, migrate_runs
 
