@@ -26,6 +26,9 @@ from runshift.sources.store import Store, read_rows
 
 #: The table beside a target's own ones that lists records left out by a salvage.
 QUARANTINE_TABLE = "quarantine"
+#: Run ids that each join may send to every task, about 10 MB of them. Spark can't tell how many copies
+#: are to be removed and takes them for few.
+SENT_RUNS = 200_000
 
 
 def distinct_points(metrics: DataFrame) -> DataFrame:
@@ -98,6 +101,8 @@ def keep_newest_copies(source: Store, target: Store, migration_ids: Sequence[str
               .select("source_run_id", "kept_run_id", F.array_sort(F.array_except(
                   "_all", F.array("kept_run_id"))).alias("removed_run_ids")).checkpoint())
     older = report.select(F.explode("removed_run_ids").alias("run_id"))
+    if older.count() > SENT_RUNS:
+        older = older.hint("merge")
     change_tables(target, dict.fromkeys(("runs", *CHILDREN), older))
     return report
 

@@ -153,3 +153,20 @@ def test_points_are_dealt_out_before_equal_ones_are_sought(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_many_older_copies_are_not_sent_to_every_task(migrated, monkeypatch):
+    source, target = migrated
+    older = target.runs.where(F.col("run_id") == new_id(R1)).withColumn("run_id", F.lit(new_id(R1, "m0")))
+    append_table(target, "runs", older)
+    joins = []
+
+    def change(store, removed):
+        joins.append(store.runs.join(removed["runs"], "run_id", "left_semi"))
+        return changes.change_tables(store, removed)
+
+    monkeypatch.setattr(corrections, "change_tables", change)
+    monkeypatch.setattr(corrections, "SENT_RUNS", 0)
+    assert corrections.keep_newest_copies(source, target.reread(), ["m0", "m1"]).count() == 1
+    assert "SortMergeJoin" in joins[0]._jdf.queryExecution().executedPlan().toString()
+    assert {r.run_id for r in target.reread().runs.collect()} == {OLD, new_id(R1)}
